@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohort as C
+from ..operators import evaluation as E
+from ..operators import profiling as P
+from ..operators import splits as S
 from ..operators import user_features as U
 from ..session import run_dir
 from ..sources.events import ingest_events
@@ -133,3 +136,85 @@ def user_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (U.user_first_label(_cohort(spark, data_dir))
             .groupBy("subscriber").agg(F.count(F.lit(1)).alias("users"))
             .select(F.col("subscriber").cast("int"), "users"))
+
+
+# ---------------------------------------------------------------- profiles
+
+def _features_with_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table plus each user's summed session-opening time (0 if absent)."""
+    opening = U.session_opening_time(_cohort(spark, data_dir))
+    return (feature_table(spark, data_dir).join(opening, U.USER, "left")
+            .withColumn("time_first_session", F.coalesce(F.col("time_first_session"), F.lit(0.0))))
+
+
+def class_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.class_populations(feature_table(spark, data_dir))
+
+
+def class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.class_ratio(feature_table(spark, data_dir))
+
+
+def no_skill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coin-flip baseline over the feature table's labels."""
+    return E.no_skill_metrics(feature_table(spark, data_dir), "subscriber")
+
+
+def outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.outlier_rules(feature_table(spark, data_dir))
+
+
+def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rows_with_nulls(_events(spark, data_dir))
+
+
+def user_events_lookup(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+    """All raw rows of ``user`` (default: the user with the most rows)."""
+    return P.rows_for_key(_events(spark, data_dir), U.USER, user)
+
+
+def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _features_with_opening(spark, data_dir)
+    cols = U.FEATURE_COLUMNS + ["time_first_session"]
+    return P.summary_by_class(P.long_features(feats, cols, [U.USER, "subscriber"]))
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feature_correlation(feature_table(spark, data_dir), U.FEATURE_COLUMNS + ["subscriber"])
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = feature_table(spark, data_dir)
+    return P.box_stats(P.long_features(feats, U.FEATURE_COLUMNS, [U.USER, "subscriber"]))
+
+
+def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class density of session-opening time, 50 bins over 0 to 400 seconds."""
+    return P.density_histogram(_features_with_opening(spark, data_dir), "time_first_session")
+
+
+def conversion_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from install to subscription among late converters, summarised."""
+    late = C.late_converters(_cohort(spark, data_dir))
+    days = late.groupBy(U.USER).agg((F.min_by("hours_to_subscribe", "row_seq") / 24.0).alias("days"))
+    return P.one_row_summary(days, "days")
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = feature_table(spark, data_dir)
+    return P.approx_quantiles_by_class(P.long_features(feats, U.FEATURE_COLUMNS, [U.USER, "subscriber"]))
+
+
+# ---------------------------------------------------------------- splits
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """49 / 21 / 30 % train / val / test users, stratified by label, seed 27."""
+    feats = feature_table(spark, data_dir).select(U.USER, "subscriber")
+    return S.stratified_split(feats).select(U.USER, "subscriber", "split")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three seeded ten-fold assignments of the training users."""
+    train = stratified_split(spark, data_dir).where(F.col("split") == "train")
+    return S.stratified_folds(train.select(U.USER, "subscriber")) \
+        .select(U.USER, "subscriber", "repeat", "fold")

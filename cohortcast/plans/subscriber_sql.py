@@ -263,3 +263,140 @@ SELECT 'cohort', subscriber::INTEGER, count(*) FROM cohort_labels GROUP BY 2
 UNION ALL
 SELECT 'features', subscriber::INTEGER, count(*) FROM features GROUP BY 2
 """
+
+_FEATURE_NAMES = [
+    "total_usage_time", "num_unique_features", "num_of_unique_sessions", "accepted_mean",
+    "actions_count", "gdp_value", "delta_s_between_sessions_mean",
+    "delta_s_between_sessions_median", "delta_s_between_sessions_std", "device_ipad",
+    "device_iphone", "device_ipod", "action_per_session", "normalize_usage_time",
+]
+
+
+def _long(source: str, names: list[str]) -> str:
+    casts = ", ".join(f"{c}::DOUBLE AS {c}" for c in names)
+    return (f"(UNPIVOT (SELECT id_for_vendor, subscriber, {casts} FROM {source}) "
+            f"ON {', '.join(names)} INTO NAME feature VALUE value)")
+
+
+CLASS_POPULATIONS_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT id_for_vendor, subscriber,
+       CASE WHEN subscriber = 1 THEN 'subscribers' WHEN subscriber = 0 THEN 'non_subscribers' END
+         AS population
+FROM features
+"""
+
+CLASS_RATIO_SQL = f"""
+WITH {FEATURES_CTE},
+c AS (SELECT count(*) FILTER (WHERE subscriber = 1) AS positives,
+             count(*) FILTER (WHERE subscriber = 0) AS negatives FROM features)
+SELECT positives, negatives,
+       CASE WHEN negatives > 0 THEN positives / negatives END AS ratio,
+       CASE WHEN negatives > 0 THEN 100.0 * positives / negatives END AS ratio_pct
+FROM c
+"""
+
+NO_SKILL_METRICS_SQL = f"""
+WITH {FEATURES_CTE},
+p AS (SELECT coalesce(avg(subscriber), 0.0) AS precision FROM features)
+SELECT precision, 0.5 AS recall,
+       CASE WHEN precision + 0.5 > 0 THEN 2 * precision * 0.5 / (precision + 0.5) ELSE 0.0 END AS f1
+FROM p
+"""
+
+OUTLIER_RULES_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT * FROM features
+WHERE total_usage_time < 8 AND actions_count < 100 AND delta_s_between_sessions_mean < 500
+  AND delta_s_between_sessions_median < 500 AND delta_s_between_sessions_std < 400
+  AND action_per_session < 30 AND normalize_usage_time < 250
+"""
+
+ROWS_WITH_NULLS_SQL = """
+SELECT * FROM usage_events
+WHERE row_seq IS NULL OR id_for_vendor IS NULL OR device_timestamp IS NULL
+   OR install_date IS NULL OR subscription_date IS NULL OR subscriber IS NULL
+   OR app_session_id IS NULL OR feature_name IS NULL OR usage_duration IS NULL
+   OR isnan(usage_duration) OR accepted IS NULL OR device IS NULL OR country IS NULL
+"""
+
+USER_EVENTS_LOOKUP_SQL = """
+WITH top AS (
+  SELECT id_for_vendor FROM usage_events GROUP BY 1 ORDER BY count(*) DESC, id_for_vendor LIMIT 1
+)
+SELECT * FROM usage_events WHERE id_for_vendor = (SELECT id_for_vendor FROM top)
+"""
+
+DESCRIBE_BY_CLASS_SQL = f"""
+WITH {FEATURES_CTE}, {_OPENING_CTE},
+fo AS (SELECT f.*, coalesce(o.time_first_session, 0.0) AS time_first_session
+       FROM features f LEFT JOIN opening_user o USING (id_for_vendor)),
+l AS (SELECT * FROM {_long('fo', _FEATURE_NAMES + ['time_first_session'])} WHERE value IS NOT NULL)
+SELECT feature, subscriber, count(value) AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM l GROUP BY feature, subscriber
+"""
+
+_CORR_COLUMNS = _FEATURE_NAMES + ["subscriber"]
+
+FEATURE_CORRELATION_SQL = f"""
+WITH {FEATURES_CTE},
+x AS (SELECT {', '.join(f'{c}::DOUBLE AS {c}' for c in _CORR_COLUMNS)} FROM features),
+pairs AS (
+  {' UNION ALL '.join(
+      f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+      f"covar_samp({a}, {b}) AS c, var_samp({a}) AS va, var_samp({b}) AS vb FROM x"
+      for a in _CORR_COLUMNS for b in _CORR_COLUMNS)}
+)
+SELECT a, b,
+       CASE WHEN n >= 2 AND va > 0 AND vb > 0 THEN greatest(-1.0, least(1.0, c / sqrt(va * vb))) END AS r
+FROM pairs
+"""
+
+BOX_STATS_SQL = f"""
+WITH {FEATURES_CTE},
+l AS (SELECT * FROM {_long('features', _FEATURE_NAMES)} WHERE value IS NOT NULL),
+g AS (
+  SELECT feature, CASE WHEN subscriber = 1 THEN 'subscribers' ELSE 'non_subscribers' END AS "group",
+         value FROM l WHERE subscriber IN (0, 1)
+  UNION ALL SELECT feature, 'all', value FROM l
+),
+q AS (
+  SELECT feature, "group", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3 FROM g GROUP BY 1, 2
+)
+SELECT g.feature, g."group", q.q1, q.median, q.q3,
+       min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))
+         AS n_outliers
+FROM g JOIN q USING (feature, "group")
+GROUP BY g.feature, g."group", q.q1, q.median, q.q3
+"""
+
+FEATURE_HISTOGRAM_SQL = f"""
+WITH {FEATURES_CTE}, {_OPENING_CTE},
+fo AS (SELECT f.subscriber, coalesce(o.time_first_session, 0.0) AS v
+       FROM features f LEFT JOIN opening_user o USING (id_for_vendor)),
+inr AS (SELECT subscriber, least(floor(v / 8)::INTEGER, 49) AS bin FROM fo WHERE v BETWEEN 0 AND 400),
+classes AS (SELECT DISTINCT subscriber FROM fo),
+spine AS (SELECT subscriber, range::INTEGER AS bin FROM classes, range(50)),
+cnt AS (SELECT subscriber, bin, count(*) AS n FROM inr GROUP BY 1, 2),
+tot AS (SELECT subscriber, count(*) AS t FROM inr GROUP BY 1)
+SELECT s.subscriber, s.bin, s.bin * 8.0 AS lower, (s.bin + 1) * 8.0 AS upper,
+       coalesce(c.n, 0) AS count, coalesce(c.n, 0) / (t.t * 8.0) AS density
+FROM spine s LEFT JOIN cnt c USING (subscriber, bin) LEFT JOIN tot t USING (subscriber)
+"""
+
+CONVERSION_LAG_SUMMARY_SQL = f"""
+WITH {PARSED_EVENTS_CTE},
+d AS (SELECT id_for_vendor, first(hours_to_subscribe ORDER BY row_seq) / 24.0 AS days
+      FROM cohort WHERE hours_to_subscribe IS NOT NULL GROUP BY 1)
+SELECT count(days) AS count, avg(days) AS mean,
+       CASE WHEN count(days) >= 2 THEN stddev_samp(days) END AS std, min(days) AS min,
+       quantile_cont(days, 0.25) AS q25, quantile_cont(days, 0.5) AS q50,
+       quantile_cont(days, 0.75) AS q75, max(days) AS max
+FROM d
+"""
