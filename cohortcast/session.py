@@ -106,3 +106,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def ship_by_value(module) -> None:
+    """Pickle the functions of ``module`` by value when Spark sends them to workers.
+
+    Grouped pandas functions then run on executors without the package being
+    installed there; they may only use NumPy, pandas and their own module's values.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with DuckDB reference SQL over the same tables."""
 
+import datetime
 import math
 import os
 
@@ -21,6 +22,12 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        if v.hour == 0 and v.minute == 0 and v.second == 0 and v.microsecond == 0:
+            return v.date().isoformat()
+        return v.strftime("%Y-%m-%d %H:%M:%S")
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
