@@ -248,3 +248,16 @@ SELECT * FROM store_sales
 WHERE date IS NOT NULL AND store_id IS NOT NULL AND sku_category IS NOT NULL
   AND store_id IN (SELECT store_id FROM stores)
 """
+
+SALES_PANEL_UPSERT_SQL = """
+SELECT store_id, sku_category, date, arg_max(sales, row_id) AS sales,
+       arg_max(onpromotion, row_id) AS onpromotion, max(row_id) AS row_id
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id, sku_category, date ORDER BY row_id DESC) AS rn
+      FROM store_sales) WHERE rn = 1
+GROUP BY store_id, sku_category, date
+"""
+
+STREAMING_CATEGORY_DAILY_SALES_SQL = """
+SELECT sku_category, date, avg(sales) AS sales, avg(onpromotion) AS onpromotion, count(*) AS n_rows
+FROM store_sales GROUP BY 1, 2
+"""

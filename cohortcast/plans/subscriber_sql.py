@@ -400,3 +400,12 @@ SELECT count(days) AS count, avg(days) AS mean,
        quantile_cont(days, 0.75) AS q75, max(days) AS max
 FROM d
 """
+
+EVENT_INGEST_SQL = f"""
+WITH {PARSED_EVENTS_CTE}
+SELECT p.row_seq, p.id_for_vendor, p.ts AS device_timestamp, p.inst AS install_date,
+       p.sub AS subscription_date, p.subscriber, p.app_session_id, p.feature_name,
+       p.usage_duration, p.accepted, p.device, p.country
+FROM parsed p JOIN usage_events u USING (row_seq)
+WHERE p.ts IS NOT NULL AND p.inst IS NOT NULL AND (u.subscription_date IS NULL OR p.sub IS NOT NULL)
+"""

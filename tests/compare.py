@@ -20,7 +20,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         if v.hour == 0 and v.minute == 0 and v.second == 0 and v.microsecond == 0:
@@ -31,9 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if pd.isna(v):
@@ -44,10 +42,14 @@ def _norm(v):
 def rows(df: pd.DataFrame, columns, key=None):
     out = [tuple(_norm(x) for x in rec) for rec in df[columns].itertuples(index=False)]
     idx = [columns.index(k) for k in key] if key else list(range(len(columns)))
-    return sorted(out, key=lambda r: tuple("" if r[i] is None else str(r[i]) for i in idx))
+    def sort_key(r):
+        return tuple("" if r[i] is None else (f"{r[i]:.4e}" if isinstance(r[i], float) else str(r[i]))
+                     for i in idx)
 
+    return sorted(out, key=sort_key)
 
-def assert_same(spark_df, duck_df: pd.DataFrame, key=None, rel=1e-6):
+
+def assert_same(spark_df, duck_df: pd.DataFrame, key=None, rel=1e-7):
     got = spark_df.toPandas()
     cols = list(got.columns)
     assert sorted(cols) == sorted(duck_df.columns), (cols, list(duck_df.columns))
