@@ -119,10 +119,9 @@ def fit_hybrid(train_design: DataFrame, future: DataFrame, train_end: dt.date,
                             RESIDUAL_FEATURES)
     pipeline = pipeline or regressor_pipeline(RESIDUAL_FEATURES, "residual")
     model = pipeline.fit(train_rows)
-    hist_rows = hist.select("sku_category", "date", "fitted", *RESIDUAL_FEATURES) \
-        .withColumn("split", _split(train_end))
-    fut_rows = apply_trend(future, coefs).select("sku_category", "date", "fitted", *RESIDUAL_FEATURES) \
-        .withColumn("split", F.lit("future"))
+    cols = ["sku_category", "date", "fitted"] + [c for c in RESIDUAL_FEATURES if c != "sku_category"]
+    hist_rows = hist.select(*cols).withColumn("split", _split(train_end))
+    fut_rows = apply_trend(future, coefs).select(*cols).withColumn("split", F.lit("future"))
     scored = model.transform(_assembled(hist_rows.unionByName(fut_rows), RESIDUAL_FEATURES))
     forecasts = scored.select("sku_category", "date", "split", F.col("fitted").alias("trend_part"),
                               F.col("_pred").alias("residual_part"),
