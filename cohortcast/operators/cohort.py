@@ -31,7 +31,8 @@ def parsed_events(raw: DataFrame) -> DataFrame:
 
     An unparseable subscription time counts as no subscription.
     """
-    return (with_parsed_times(raw)
+    present = F.col("device_timestamp").isNotNull() & F.col("install_date").isNotNull()
+    return (with_parsed_times(raw.filter(present))
             .filter(F.col("_ts").isNotNull() & F.col("_install").isNotNull())
             .withColumn("hours_since_install", hours_between("_install", "_ts"))
             .withColumn("hours_to_subscribe", hours_between("_install", "_sub")))

@@ -168,12 +168,12 @@ def country_gdp_tiers(indicator: DataFrame, year: int = 2020,
     overrides = TIER_OVERRIDES if overrides is None else overrides
     aliases = TIER_ALIASES if aliases is None else aliases
     rows = indicator.where(F.col("year") == F.lit(year)).select("entity", "gdp_per_capita_ppp")
+    # Three quartile edges: scalars, applied as literals.
     edges = rows.agg(F.percentile("gdp_per_capita_ppp", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-                     .alias("_e"))
+                     .alias("_e")).first()["_e"] or []
     v = F.col("gdp_per_capita_ppp")
-    tier = sum((v > F.col("_e")[k]).cast("int") for k in range(3))
-    base = (rows.join(F.broadcast(edges))
-            .groupBy("entity").agg(F.max(tier).alias("gdp_value"))
+    tier = sum((v > F.lit(float(e))).cast("int") for e in edges) if edges else F.lit(0)
+    base = (rows.groupBy("entity").agg(F.max(tier).alias("gdp_value"))
             .select(F.col("entity").alias("country"), F.col("gdp_value").cast("int")))
     spark = indicator.sparkSession
     fixed = spark.range(1).select(F.inline(_literal_rows(
