@@ -15,15 +15,13 @@ WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_wallclock(col: Column | str) -> Column:
-    """Text -> ``timestamp_ntz`` with the same wall clock, or null if malformed."""
-    c = F.col(col) if isinstance(col, str) else col
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+    """Text -> ``timestamp_ntz`` with the same wall clock, or null if malformed.
 
-    built = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(c.rlike(WALLCLOCK_PATTERN), built)
+    The regular expression fixes the exact shape; the cast then rejects values
+    that are not real calendar times (February 30, hour 24, second 60).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(WALLCLOCK_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
