@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .ranking import running_totals
 
 LABEL = "label"
@@ -118,9 +119,16 @@ def split_metrics(pred: DataFrame, splits: Sequence[str] = ("train", "val"), spl
 
 
 def _score_counts(scored: DataFrame, label_col: str, score_col: str) -> DataFrame:
+    """Class counts per distinct score, materialised once (curves read it several times)."""
     y = F.col(label_col)
-    return scored.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).alias("threshold")).agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    return cut_lineage(scored.where(F.col(score_col).isNotNull())
+                       .groupBy(F.col(score_col).cast("double").alias("threshold"))
+                       .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
+
+
+def _totals(counts: DataFrame) -> tuple[int, int, float | None]:
+    r = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max("threshold").alias("mx")).first()
+    return int(r["P"] or 0), int(r["N"] or 0), (None if r["mx"] is None else float(r["mx"]))
 
 
 def class_totals(scored: DataFrame, label_col: str = LABEL, score_col: str = SCORE) -> tuple[int, int, float | None]:
@@ -137,8 +145,9 @@ def _rate(count: Column, total: int) -> Column:
 
 
 def _roc_points(scored: DataFrame, label_col: str, score_col: str):
-    P, N, mx = class_totals(scored, label_col, score_col)
-    cum = running_totals(_score_counts(scored, label_col, score_col), "threshold", ["pos", "neg"])
+    counts = _score_counts(scored, label_col, score_col)
+    P, N, mx = _totals(counts)
+    cum = running_totals(counts, "threshold", ["pos", "neg"])
     points = cum.select("threshold", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
     spark = scored.sparkSession
     if mx is not None:
@@ -190,10 +199,11 @@ def precision_recall_curve(scored: DataFrame, label_col: str = LABEL, score_col:
     Adds the end row (threshold null, precision 1, recall 0); ``baseline`` is the
     prevalence of label 1 on every row.
     """
-    P, N, _ = class_totals(scored, label_col, score_col)
+    counts = _score_counts(scored, label_col, score_col)
+    P, N, _ = _totals(counts)
     n = P + N
     baseline = F.lit(P / n) if n > 0 else F.lit(None).cast("double")
-    cum = running_totals(_score_counts(scored, label_col, score_col), "threshold", ["pos", "neg"])
+    cum = running_totals(counts, "threshold", ["pos", "neg"])
     stop = cum.where(F.col("cum_pos") >= F.lit(P)).agg(F.max("threshold").alias("t")).first()["t"]
     pts = cum if (stop is None or P == 0) else cum.where(F.col("threshold") >= F.lit(stop))
     pts = pts.select(F.col("threshold").cast("double"),

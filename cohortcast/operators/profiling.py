@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 from .quantiles import exact_quantiles
 from .user_features import FEATURE_COLUMNS
 
@@ -87,7 +88,7 @@ def rows_for_key(df: DataFrame, key: str, value: str | None = None) -> DataFrame
 
 def summary_by_class(long: DataFrame, group_col: str = LABEL) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per feature and class."""
-    vals = long.where(F.col("value").isNotNull())
+    vals = cut_lineage(long.where(F.col("value").isNotNull()))
     basic = vals.groupBy("feature", group_col).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
@@ -129,9 +130,9 @@ def box_stats(long: DataFrame, group_col: str = LABEL) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per feature for each class and all."""
     grp = F.when(F.col(group_col) == 1, F.lit("subscribers")) \
         .when(F.col(group_col) == 0, F.lit("non_subscribers"))
-    vals = (long.where(F.col("value").isNotNull())
-            .select("feature", F.explode(F.array(grp, F.lit("all"))).alias("group"), "value")
-            .where(F.col("group").isNotNull()))
+    vals = cut_lineage(long.where(F.col("value").isNotNull())
+                       .select("feature", F.explode(F.array(grp, F.lit("all"))).alias("group"), "value")
+                       .where(F.col("group").isNotNull()))
     qs = exact_quantiles(vals, ["feature", "group"], "value", [0.25, 0.5, 0.75]).select(
         "feature", "group", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     fences = (qs.withColumn("iqr", F.col("q3") - F.col("q1"))

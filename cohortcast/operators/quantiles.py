@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 DEFAULT_ACCURACY = 10000
 _MARGIN = 3.0
 
@@ -40,8 +42,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"), w.alias("_w"))
-            .where(F.col("_v").isNotNull() & (F.col("_w") > 0)))
+    vals = cut_lineage(df.select(*group_cols, F.col(value_col).cast("double").alias("_v"), w.alias("_w"))
+                       .where(F.col("_v").isNotNull() & (F.col("_w") > 0)))
     counted = vals.groupBy(*group_cols, "_v").agg(F.sum("_w").alias("_c"))
 
     eps = _MARGIN / accuracy

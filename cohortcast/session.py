@@ -64,7 +64,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before operators that read their input several times, so the upstream
+    plan (often a shuffle of raw rows) runs once; reliable checkpoints survive
+    executor loss.
+    """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
