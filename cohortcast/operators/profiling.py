@@ -9,16 +9,21 @@ use ``exact_quantiles`` (no whole class buffered in one task) or
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import cut_lineage
+from ..session import cut_lineage, ship_by_value
 from .quantiles import exact_quantiles
 from .user_features import FEATURE_COLUMNS
 
+ship_by_value(sys.modules[__name__])
+
 LABEL = "subscriber"
 
 # Strict upper bounds of the outlier rule on user features.
@@ -92,7 +97,7 @@ def summary_by_class(long: DataFrame, group_col: str = LABEL) -> DataFrame:
     basic = vals.groupBy("feature", group_col).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(vals, ["feature", group_col], "value", [0.25, 0.5, 0.75]).select(
+    qs = exact_quantiles(vals, ["feature", group_col], "value", [0.25, 0.5, 0.75], materialize=False).select(
         "feature", group_col, F.col("q_0").alias("q25"), F.col("q_1").alias("q50"), F.col("q_2").alias("q75"))
     return basic.join(qs, ["feature", group_col]).select(
         "feature", group_col, "count", "mean",
@@ -100,30 +105,53 @@ def summary_by_class(long: DataFrame, group_col: str = LABEL) -> DataFrame:
         "min", "q25", "q50", "q75", "max")
 
 
+def _partial_moments(columns: list[str]):
+    """Per partition: pairwise-complete n, sums, sums of squares and cross products."""
+
+    def run(batches):
+        k = len(columns)
+        acc = {name: np.zeros((k, k)) for name in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            m = ~np.isnan(x)
+            z = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            acc["n"] += mf.T @ mf
+            acc["sx"] += z.T @ mf
+            acc["sy"] += mf.T @ z
+            acc["sxx"] += (z * z).T @ mf
+            acc["syy"] += mf.T @ (z * z)
+            acc["sxy"] += z.T @ z
+        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        out = {"a": np.array(columns)[a_idx.ravel()], "b": np.array(columns)[b_idx.ravel()]}
+        out.update({name: v.ravel() for name, v in acc.items()})
+        yield pd.DataFrame(out)
+
+    return run
+
+
 def feature_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair over pairwise-complete rows, in one pass.
+    """Pearson r for every ordered pair over pairwise-complete rows.
 
-    Null when either side is constant on those rows or fewer than two remain.
+    Each partition reduces its rows to k x k moment matrices with NumPy (nulls
+    masked out per pair); a grouped sum of those small matrices across partitions
+    gives exact pairwise-complete moments. r is null when either side is constant
+    on the shared rows or fewer than two remain.
     """
     columns = list(columns)
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = x[a].isNotNull() & x[b].isNotNull()
-        xa, xb = F.when(both, x[a]), F.when(both, x[b])
-        aggs += [F.count(xa).alias(f"n{i}"), F.covar_samp(xa, xb).alias(f"c{i}"),
-                 F.var_samp(xa).alias(f"va{i}"), F.var_samp(xb).alias(f"vb{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        r = F.when(ok, F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    schema = "a string, b string, n double, sx double, sy double, sxx double, syy double, sxy double"
+    parts = x.mapInPandas(_partial_moments(columns), schema)
+    m = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    va = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vb = F.col("syy") - F.col("sy") * F.col("sy") / n
+    tol = F.lit(1e-12)
+    ok = (n >= 2) & (va > tol * F.col("sxx")) & (vb > tol * F.col("syy")) & (va > 0) & (vb > 0)
+    r = F.when(F.col("a") == F.col("b"), F.when(ok, F.lit(1.0))).otherwise(F.when(ok, cov / F.sqrt(va * vb)))
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    return m.select("a", "b", r.alias("r"))
 
 
 def box_stats(long: DataFrame, group_col: str = LABEL) -> DataFrame:
@@ -133,7 +161,7 @@ def box_stats(long: DataFrame, group_col: str = LABEL) -> DataFrame:
     vals = cut_lineage(long.where(F.col("value").isNotNull())
                        .select("feature", F.explode(F.array(grp, F.lit("all"))).alias("group"), "value")
                        .where(F.col("group").isNotNull()))
-    qs = exact_quantiles(vals, ["feature", "group"], "value", [0.25, 0.5, 0.75]).select(
+    qs = exact_quantiles(vals, ["feature", "group"], "value", [0.25, 0.5, 0.75], materialize=False).select(
         "feature", "group", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     fences = (qs.withColumn("iqr", F.col("q3") - F.col("q1"))
               .withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr"))

@@ -34,16 +34,21 @@ _MARGIN = 3.0
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], weight_col: str | None = None,
-                    bracket: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    bracket: bool = True, accuracy: int = DEFAULT_ACCURACY,
+                    materialize: bool = True) -> DataFrame:
     """One row per group: ``n`` (total weight) and ``q_0 .. q_{k-1}`` for ``probs``.
 
-    Null values are ignored. Groups without values are absent.
+    Null values are ignored. Groups without values are absent. The input is read
+    several times, so it is checkpointed first unless ``materialize`` is false
+    (for inputs that are already materialised).
     """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    vals = cut_lineage(df.select(*group_cols, F.col(value_col).cast("double").alias("_v"), w.alias("_w"))
-                       .where(F.col("_v").isNotNull() & (F.col("_w") > 0)))
+    vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"), w.alias("_w"))
+            .where(F.col("_v").isNotNull() & (F.col("_w") > 0)))
+    if materialize:
+        vals = cut_lineage(vals)
     counted = vals.groupBy(*group_cols, "_v").agg(F.sum("_w").alias("_c"))
 
     eps = _MARGIN / accuracy

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import seconds_between
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, cut_lineage
 from .quantiles import exact_quantiles
 
 USER = "id_for_vendor"
@@ -112,7 +112,7 @@ def event_gap_stats(cohort: DataFrame) -> DataFrame:
 
     Users without any gap are absent; a user with one gap has std 0.
     """
-    counts = gap_value_counts(cohort)
+    counts = cut_lineage(gap_value_counts(cohort))
     user = Window.partitionBy(USER)
     moments = (counts
                .withColumn("_n", F.sum("m").over(user))
@@ -125,7 +125,7 @@ def event_gap_stats(cohort: DataFrame) -> DataFrame:
         USER, "delta_s_between_sessions_mean",
         F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).otherwise(F.lit(0.0))
         .alias("delta_s_between_sessions_std"))
-    medians = exact_quantiles(counts, [USER], "gap", [0.5], weight_col="m", bracket=False) \
+    medians = exact_quantiles(counts, [USER], "gap", [0.5], weight_col="m", bracket=False, materialize=False) \
         .select(USER, F.col("q_0").alias("delta_s_between_sessions_median"))
     return stats.join(medians, USER).select(USER, *GAP_COLUMNS)
 

@@ -8,8 +8,8 @@ table. Nothing is deleted in place.
 
 * Sales panel: one row per (store, category, date); the row with the largest
   ``row_id`` wins, so late corrections replace earlier values whatever the order
-  in which batches arrive. Only dates touched by the batch are recomputed; the
-  rest of the panel is carried over by partition (date) without a shuffle.
+  in which batches arrive. Only months touched by the batch are recomputed; the
+  other month partitions are copied over without a shuffle.
 * User features: events are kept per batch and per user bucket (a hash of the
   user key); a batch recomputes the features of the buckets it touches from all
   their events (duplicates of a ``row_seq`` collapse) and carries other buckets
@@ -37,6 +37,10 @@ def _current(spark: SparkSession, store: str) -> str | None:
     return v.strip() if v else None
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.date_trunc("month", F.col("date")).cast("date"))
+
+
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     best = F.max_by(F.struct(*PANEL_VALUES), F.col("row_id"))
     return rows.groupBy(*PANEL_KEY).agg(best.alias("_v")).select(
@@ -51,12 +55,13 @@ def merge_sales_batch(spark: SparkSession, store: str, batch: DataFrame) -> str:
     if current is None:
         merged = incoming
     else:
-        old = spark.read.parquet(current)
-        dates = [r["date"] for r in incoming.select("date").distinct().collect()]
-        touched = old.where(F.col("date").isin(dates))
-        untouched = old.where(~F.col("date").isin(dates))
+        old = spark.read.parquet(current).drop("month")
+        months = [r["month"] for r in _with_month(incoming).select("month").distinct().collect()]
+        month = F.date_trunc("month", F.col("date")).cast("date")
+        touched = old.where(month.isin(months))
+        untouched = old.where(~month.isin(months))
         merged = _latest_per_key(touched.unionByName(incoming)).unionByName(untouched)
-    merged.write.partitionBy("date").parquet(snapshot)
+    _with_month(merged).write.partitionBy("month").parquet(snapshot)
     write_text(spark, f"{store}/CURRENT", snapshot)
     return snapshot
 
