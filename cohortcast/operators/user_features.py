@@ -74,8 +74,9 @@ def _session_level(cohort: DataFrame) -> DataFrame:
 
 
 def session_summaries(cohort: DataFrame) -> DataFrame:
-    """Per user: mean answered actions per session and summed session-opening time."""
+    """Per user: sessions, mean answered actions per session, summed session-opening time."""
     return _session_level(cohort).groupBy(USER).agg(
+        F.count(F.lit(1)).alias("num_of_unique_sessions"),
         F.avg(F.col("_answered").cast("double")).alias("action_per_session"),
         F.coalesce(F.sum("_first_dur"), F.lit(0.0)).alias("time_first_session"))
 
@@ -209,10 +210,11 @@ def subscriber_features(cohort: DataFrame, tiers: DataFrame) -> DataFrame:
     hash-partitioned by the user key, so their joins reuse that partitioning.
     """
     dur = F.col("usage_duration")
+    # Session counts come from the per-session aggregate, leaving one distinct
+    # aggregate here (no row expansion before the shuffle).
     per_user = cohort.groupBy(USER).agg(
         (F.coalesce(F.sum(dur), F.lit(0.0)) / F.lit(3600.0)).alias("total_usage_time"),
         F.count_distinct("feature_name").alias("num_unique_features"),
-        F.count_distinct(SESSION).alias("num_of_unique_sessions"),
         F.avg(F.col("accepted").cast("double")).alias("accepted_mean"),
         F.count("accepted").alias("actions_count"),
         F.floor(F.avg(F.col("subscriber").cast("double"))).cast("int").alias("subscriber"),
@@ -222,7 +224,7 @@ def subscriber_features(cohort: DataFrame, tiers: DataFrame) -> DataFrame:
                                MAX_LOOKUP_ROWS)
     eligible = (per_user.join(lookup, per_user["country"] == lookup["_country"], "inner")
                 .where(F.col("actions_count") > 0))
-    sessions = session_summaries(cohort).select(USER, "action_per_session")
+    sessions = session_summaries(cohort).select(USER, "num_of_unique_sessions", "action_per_session")
     gaps = event_gap_stats(cohort)
     fam = device_family(F.col("_dev"))
     joined = eligible.join(sessions, USER, "inner").join(gaps, USER, "left")
