@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales jobs, as executable specifications."""
+"""Expected-result SQL (DuckDB dialect) for the sales jobs, as executable specifications."""
 
 _CAL = """
 month(d) AS month, day(d) AS day_of_month, dayofyear(d) AS day_of_year,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the subscriber jobs.
+"""Expected-result SQL (DuckDB dialect) for the subscriber jobs.
 
 Each constant states, over views named like the input tables, what the
 corresponding job in ``subscriber_jobs`` returns. The test suite runs both and

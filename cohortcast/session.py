@@ -84,11 +84,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can touch local paths."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

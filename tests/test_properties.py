@@ -135,3 +135,21 @@ def test_shapley_values_add_up(spark):
         assert total == pytest.approx(fx[key] - fz, abs=1e-9)
     ranking = EX.feature_ranking(spark.createDataFrame(shap)).orderBy("rank").toPandas()
     assert ranking.feature.iloc[0] == "a" and ranking.feature.iloc[-1] == "c"
+
+
+def test_approximate_quartiles_rank_bound(spark):
+    from cohortcast.operators.profiling import approx_quantiles_by_class
+
+    rng = np.random.default_rng(5)
+    vals = {0: rng.lognormal(size=20_000).round(2), 1: rng.normal(size=3_000)}
+    rows = [("f", k, float(v)) for k, arr in vals.items() for v in arr]
+    long = spark.createDataFrame(rows, "feature string, subscriber int, value double").repartition(5)
+    got = {r.subscriber: r for r in approx_quantiles_by_class(long).collect()}
+    for k, arr in vals.items():
+        srt = np.sort(arr)
+        n = len(arr)
+        assert got[k].n == n
+        for p, q in ((0.25, got[k].q25), (0.5, got[k].q50), (0.75, got[k].q75)):
+            assert q in set(arr.tolist())
+            lo, hi = np.searchsorted(srt, q, "left"), np.searchsorted(srt, q, "right")
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
