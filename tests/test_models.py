@@ -48,11 +48,9 @@ def test_planted_classifier_beats_no_skill(spark, scratch):
 
 def test_planted_hybrid_beats_trend_and_store_constants(spark):
     start = dt.date(2016, 1, 1)
-    days = spark.range(400).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-    cats = spark.range(1, 5).select(F.col("id").cast("int").alias("sku_category"))
-    stores = spark.range(5).select(F.col("id").alias("store_id"))
-    grid = (days.withColumn("k", F.lit(1)).join(cats.withColumn("k", F.lit(1)), "k")
-            .join(stores.withColumn("k", F.lit(1)), "k").drop("k"))
+    grid = (spark.range(400).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+            .withColumn("sku_category", F.explode(F.sequence(F.lit(1), F.lit(4))))
+            .withColumn("store_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(4).cast("long")))))
     t = F.datediff("date", F.lit(start))
     weekly = F.when(F.weekday("date") >= 4, F.lit(15.0)).otherwise(F.lit(0.0))
     sales = grid.select(F.monotonically_increasing_id().alias("row_id"), "date", "store_id", "sku_category",
