@@ -68,6 +68,13 @@ def category_sales_wide(panel: DataFrame, categories: list[int] = CATEGORY_CODES
     return wide.select("date", *[F.col(str(c)).alias(f"sales_{c}") for c in categories])
 
 
+def category_sales_long(wide: DataFrame, categories: list[int] = CATEGORY_CODES) -> DataFrame:
+    """Inverse of ``category_sales_wide``: one row per date and category with sales; nulls dropped."""
+    long = wide.unpivot(["date"], [f"sales_{c}" for c in categories], "_col", "sales")
+    return (long.where(F.col("sales").isNotNull())
+            .select("date", F.regexp_extract("_col", r"(\d+)$", 1).cast("int").alias("sku_category"), "sales"))
+
+
 def calendar_columns(date: Column, weekend_from: int = 4) -> list[Column]:
     """The nine calendar features of a date.
 

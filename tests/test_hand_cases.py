@@ -247,3 +247,12 @@ def test_correlation_matches_numpy_with_several_blocks(spark):
             n, r = got[(a, b)]
             assert n == len(common)
             assert r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+
+
+def test_wide_then_long_gives_back_the_panel(spark):
+    rows = [(c, dt.date(2017, 1, d), float(c * 10 + d) if (c + d) % 3 else None)
+            for c in (1, 2, 16, 17) for d in range(1, 6)]
+    panel = spark.createDataFrame(rows, "sku_category int, date date, sales double")
+    back = PN.category_sales_long(PN.category_sales_wide(panel))
+    want = {(r.sku_category, r.date, r.sales) for r in panel.collect() if r.sales is not None and r.sku_category <= 16}
+    assert {(r.sku_category, r.date, r.sales) for r in back.collect()} == want
