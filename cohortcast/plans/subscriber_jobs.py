@@ -16,9 +16,9 @@ from ..operators import evaluation as E
 from ..operators import profiling as P
 from ..operators import splits as S
 from ..operators import user_features as U
-from ..session import run_dir
+from ..session import input_fingerprint, reuse_or_build, run_dir
 from ..sources.events import ingest_events
-from ..tables import read_table
+from ..tables import read_table, table_path
 
 HORIZON_HOURS = 24.0
 INDICATOR_YEAR = 2020
@@ -36,11 +36,33 @@ def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.country_gdp_tiers(read_table(spark, data_dir, "country_indicator"), INDICATOR_YEAR)
 
 
+# Version of the feature code; part of the snapshot key so code changes rebuild it.
+FEATURE_VERSION = "1"
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user feature table, built lazily (not written)."""
     return U.subscriber_features(_cohort(spark, data_dir), _tiers(spark, data_dir))
 
 
+def features_key(spark: SparkSession, data_dir: str) -> str:
+    """Snapshot key of the feature table: code version and a fingerprint of its inputs."""
+    inputs = [table_path(data_dir, "usage_events"), table_path(data_dir, "country_indicator")]
+    return f"{FEATURE_VERSION}-{input_fingerprint(spark, inputs)}"
+
+
+def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table materialised once per state of the input files and reused.
+
+    Profiles, splits and evaluations all start from the feature table; building
+    it once (a shuffle of the raw events) instead of once per job is what a
+    pipeline over these tables does. The key fingerprints the input files, so
+    new or changed events rebuild it.
+    """
+    return reuse_or_build(spark, "user_features", features_key(spark, data_dir),
+                          lambda: feature_table(spark, data_dir))
+
+
 def event_lifecycle_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from install to each event and to the subscription."""
     return C.lifecycle_hours(_events(spark, data_dir))
@@ -143,25 +165,25 @@ def user_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features_with_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table plus each user's summed session-opening time (0 if absent)."""
     opening = U.session_opening_time(_cohort(spark, data_dir))
-    return (feature_table(spark, data_dir).join(opening, U.USER, "left")
+    return (feature_snapshot(spark, data_dir).join(opening, U.USER, "left")
             .withColumn("time_first_session", F.coalesce(F.col("time_first_session"), F.lit(0.0))))
 
 
 def class_populations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.class_populations(feature_table(spark, data_dir))
+    return P.class_populations(feature_snapshot(spark, data_dir))
 
 
 def class_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.class_ratio(feature_table(spark, data_dir))
+    return P.class_ratio(feature_snapshot(spark, data_dir))
 
 
 def no_skill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin-flip baseline over the feature table's labels."""
-    return E.no_skill_metrics(feature_table(spark, data_dir), "subscriber")
+    return E.no_skill_metrics(feature_snapshot(spark, data_dir), "subscriber")
 
 
 def outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.outlier_rules(feature_table(spark, data_dir))
+    return P.outlier_rules(feature_snapshot(spark, data_dir))
 
 
 def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,11 +202,11 @@ def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.feature_correlation(feature_table(spark, data_dir), U.FEATURE_COLUMNS + ["subscriber"])
+    return P.feature_correlation(feature_snapshot(spark, data_dir), U.FEATURE_COLUMNS + ["subscriber"])
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = feature_table(spark, data_dir)
+    feats = feature_snapshot(spark, data_dir)
     return P.box_stats(P.long_features(feats, U.FEATURE_COLUMNS, [U.USER, "subscriber"]))
 
 
@@ -201,7 +223,7 @@ def conversion_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = feature_table(spark, data_dir)
+    feats = feature_snapshot(spark, data_dir)
     return P.approx_quantiles_by_class(P.long_features(feats, U.FEATURE_COLUMNS, [U.USER, "subscriber"]))
 
 
@@ -209,7 +231,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """49 / 21 / 30 % train / val / test users, stratified by label, seed 27."""
-    feats = feature_table(spark, data_dir).select(U.USER, "subscriber")
+    feats = feature_snapshot(spark, data_dir).select(U.USER, "subscriber")
     return S.stratified_split(feats).select(U.USER, "subscriber", "split")
 
 

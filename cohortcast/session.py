@@ -118,3 +118,42 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: name, size and modification time.
+
+    Changes to the inputs change the digest, so derived snapshots keyed by it are
+    rebuilt instead of reused.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def reuse_or_build(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """Read the snapshot ``name``/``key`` from the shared folder, building it first if absent.
+
+    The snapshot is written to a fresh folder and published by a pointer file, so
+    a half-written snapshot is never read.
+    """
+    base = f"{shared_dir(spark)}/cohortcast/snapshots/{name}/{key}"
+    pointer = f"{base}/COMPLETE"
+    if not path_exists(spark, pointer):
+        target = f"{base}/{uuid.uuid4().hex}"
+        build().write.parquet(target)
+        write_text(spark, pointer, target)
+    return spark.read.parquet(read_text(spark, pointer).strip())

@@ -113,3 +113,25 @@ def test_feature_upsert_equals_rebuild_after_each_batch(spark, small, scratch):
         received = parts[i] if received is None else received.unionByName(parts[i])
         rebuild = subscriber_features(first_day_cohort(received.dropDuplicates(["row_seq"])), tiers)
         assert_same(upserts.read_features(spark, store).select(*FEATURE_TABLE_COLUMNS), rebuild.toPandas())
+
+
+def test_snapshot_is_reused_until_inputs_change(spark, scratch):
+    from cohortcast.session import input_fingerprint, reuse_or_build
+
+    src = os.path.join(scratch, "t.parquet")
+    spark.range(10).write.parquet(src)
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(src)
+
+    key = input_fingerprint(spark, [src])
+    assert reuse_or_build(spark, "test_table", key, build).count() == 10
+    assert reuse_or_build(spark, "test_table", key, build).count() == 10
+    assert len(calls) == 1
+    spark.range(5).write.mode("append").parquet(src)
+    new_key = input_fingerprint(spark, [src])
+    assert new_key != key
+    assert reuse_or_build(spark, "test_table", new_key, build).count() == 15
+    assert len(calls) == 2
