@@ -39,21 +39,30 @@ def build_session(master: str = "local[*]", app_name: str = "cohortcast",
     return spark
 
 
+_CHOSEN: dict[int, str] = {}
+
+
+def use_shared_dir(spark: SparkSession, path: str) -> str:
+    """Direct this session's checkpoints and written tables to ``path``."""
+    spark.sparkContext.setCheckpointDir(path)
+    _CHOSEN[id(spark.sparkContext)] = path.rstrip("/")
+    return _CHOSEN[id(spark.sparkContext)]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in local tests, a fresh temporary folder is created and
-    registered as the checkpoint folder.
+    A folder chosen with ``use_shared_dir`` wins; otherwise ``spark.checkpoint.dir``
+    (or the context's checkpoint folder). When neither is set, as in local tests,
+    a fresh temporary folder is created and registered as the checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    chosen = _CHOSEN.get(id(spark.sparkContext))
+    if chosen:
+        return chosen
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="cohortcast-")
-        spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
-    elif not spark.sparkContext.getCheckpointDir():
+        return use_shared_dir(spark, tempfile.mkdtemp(prefix="cohortcast-"))
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

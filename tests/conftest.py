@@ -3,16 +3,14 @@ import tempfile
 
 import pytest
 
-from cohortcast.session import build_session
+from cohortcast.session import build_session, use_shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "cohortcast-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortcast-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+        use_shared_dir(session, tempfile.mkdtemp(prefix="cohortcast-test-"))
     yield session
 
 
