@@ -6,6 +6,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 
@@ -29,7 +30,7 @@ class _PieceIds(dict):
         """Encode many pieces as one text; each must be one white-space character and a word."""
         found = self.tokenizer.encode("".join(pieces), add_special_tokens=False)
         ids = array("I", found.ids).tobytes()
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
         limits = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
         last = 0
         for piece, end in zip(pieces, (4 * np.searchsorted(starts, limits)).tolist()):
@@ -46,7 +47,7 @@ class TextEncoder:
     ``pieces`` pieces are known, all are forgotten and encoded anew as they come.
     """
 
-    def __init__(self, tokenizer_json: str, pieces: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, pieces: int = 2_000_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)

@@ -45,12 +45,12 @@ def _bands(shingles: np.ndarray, bands: int, rows: int) -> list[np.ndarray]:
     return keys
 
 
-def passage_bands(documents: DataFrame, least_words: int = 50, bands: int = 2, rows: int = 2) -> DataFrame:
+def passage_bands(documents: DataFrame, least_words: int = 50, bands: int = 1, rows: int = 1) -> DataFrame:
     """MinHash bands of passages that start at anchors, so that they are cut alike in every text.
 
     Anchor spacing and passage length are each about half of ``least_words``. Any stretch of that many
     words therefore holds a whole passage, and the passages of a longer one overlap. Returns
-    ``key``, ``band``, ``content`` (hash of all the passage's words), ``doc_id``, ``start`` and ``end`` (bytes).
+    ``key``, ``content`` (hash of all the passage's words), ``doc_id``, ``start`` and ``end`` (bytes).
     """
     spacing = least_words // 2
     length = least_words + 1 - spacing
@@ -69,30 +69,64 @@ def passage_bands(documents: DataFrame, least_words: int = 50, bands: int = 2, r
             parts = shingles[at[:, None] + np.arange(length - SHINGLE + 1)]
             doc_id = batch["doc_id"].take(pa.array(row))
             start, end = (pa.array((x - words.offsets[row]).astype(np.int32)) for x in (words.starts[at], words.ends[at + length - 1]))
-            for band, key in enumerate(_bands(parts, bands, rows)):
+            for key in _bands(parts, bands, rows):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(np.full(len(at), band, np.int8)), pa.array(content.view(np.int64)), doc_id, start, end],
-                    ["key", "band", "content", "doc_id", "start", "end"])
+                    [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), doc_id, start, end],
+                    ["key", "content", "doc_id", "start", "end"])
 
-    return documents.select("doc_id", "text").mapInArrow(banded, "key long, band byte, content long, doc_id long, start int, end int")
+    return documents.select("doc_id", "text").mapInArrow(banded, "key long, content long, doc_id long, start int, end int")
 
 
-def _similar_contents(colliding: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different contents in one bucket whose words' shingles have the Jaccard ``similarity``.
+def _colliding(banded: DataFrame) -> DataFrame:
+    """Passages that share their key with another, and pairs of different contents in one bucket.
 
-    Each content is held against the bucket's first one and its predecessor there.
+    Rows with a null ``other`` are the passages; the others pair the first passage of a content with the
+    bucket's first one and with its predecessor there. Buckets stream through in order of their
+    keys, so one of any size needs the memory of one batch.
     """
-    bucket = Window.partitionBy("key").orderBy("content")
-    one = colliding.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "end")).alias("place"))
-    here = F.struct("content", "place")
-    earlier = F.array_distinct(F.array(F.lag(here).over(bucket), F.first(here).over(bucket)))
-    pairs = one.select(here.alias("a"), earlier.alias("earlier")).select("a", F.explode("earlier").alias("b"))
-    pairs = stored(pairs.where("a.content != b.content").select(F.col("a.content").alias("a"), F.col("b.content").alias("b"),
-                                                              F.col("a.place").alias("place_a"), F.col("b.place").alias("place_b"))
-                   .groupBy("a", "b").agg(F.first("place_a").alias("place_a"), F.first("place_b").alias("place_b")), "passages")
+    names = ["key", "content", "doc_id", "start", "end"]
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Kept from batch to batch: the current bucket's first row, and the last row, whose successor is unknown.
+        kept, joined = np.zeros((5, 0), np.int64), False
+        for rows in _with_end(batches, names):
+            rows = np.concatenate([kept, rows if kept.size else rows[:, [0, *range(rows.shape[1])]]], axis=1)
+            before = np.concatenate([[False, joined], rows[0, 2:] == rows[0, 1:-1]])
+            judged = np.arange(1, rows.shape[1] - 1)
+            first = np.maximum.accumulate(np.where(before, 0, np.arange(rows.shape[1])))
+            single = judged[before[judged] | before[judged + 1]]
+            new = judged[before[judged] & (rows[1, judged] != rows[1, judged - 1])]
+            pairs = np.concatenate([new, new[first[new] != new - 1]]), np.concatenate([new - 1, first[new[first[new] != new - 1]]])
+            at, other = np.concatenate([single, pairs[0]]), np.concatenate([np.zeros(len(single), np.int64), pairs[1]])
+            alone = np.arange(len(at)) < len(single)
+            yield pa.RecordBatch.from_arrays([*(pa.array(rows[i, at]) for i in range(1, 5)), *(pa.array(rows[i, other], mask=alone) for i in range(1, 5))],
+                                             [*names[1:], *(f"other_{name}" for name in names[1:])])
+            kept, joined = rows[:, [first[-1], -1]], before[-1]
+
+    kinds = ", ".join(f"{side}{name} long" for side in ("", "other_") for name in names[1:])
+    return banded.repartition("key").sortWithinPartitions("key", "content").mapInArrow(found, kinds)
+
+
+def _with_end(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[np.ndarray]:
+    """The batches' columns as the lines of a matrix, and at the end a row whose key differs from the last."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.stack([batch[name].to_numpy().astype(np.int64) for name in names])
+            last = rows[:, -1:]
+            yield rows
+    if last is not None:
+        yield np.concatenate([~last[:1], last[1:]])
+
+
+def _similar_contents(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of contents whose five-word shingles have the Jaccard ``similarity``."""
+    here, there = F.struct("doc_id", "start", "end"), F.struct("other_doc_id", "other_start", "other_end")
+    pairs = stored(pairs.groupBy(F.col("content").alias("a"), F.col("other_content").alias("b"))
+                   .agg(F.first(here).alias("place_a"), F.first(there.cast("struct<doc_id:long,start:long,end:long>")).alias("place_b")), "passages")
     places = (pairs.select(F.col("a").alias("content"), F.col("place_a").alias("place"))
               .union(pairs.select("b", "place_b")).groupBy("content").agg(F.first("place").alias("place")).select("content", "place.*"))
-    words = F.split(F.expr("cast(substring(cast(text as binary), start + 1, end - start) as string)"), r"[ \x09-\x0D]+")
+    words = F.split(F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)"), r"[ \x09-\x0D]+")
     texts = documents.select("doc_id", "text").join(places, "doc_id").select("content", words.alias("words"))
     shingles = stored(texts.select("content", F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size("words") - SHINGLE), lambda i: F.xxhash64(F.slice("words", i + 1, SHINGLE)))).alias("shingles")), "passages")
@@ -100,25 +134,22 @@ def _similar_contents(colliding: DataFrame, documents: DataFrame, similarity: fl
     return both.where(F.size(F.array_intersect("one", "two")) >= similarity * F.size(F.array_union("one", "two"))).select("a", "b")
 
 
-def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, bands: int = 2, rows: int = 2) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, bands: int = 1, rows: int = 1) -> DataFrame:
     """Stretches of text that an earlier document has too, exactly or nearly.
 
     ``documents`` needs ``doc_id`` (not null) and ``text``; other columns are ignored. Passages that share a
-    MinHash band are joined; those with other words are kept together only if the Jaccard similarity of
+    MinHash band are joined. By default that is one MinHash value: passages overlap, so a long
+    near-copy has many chances to collide and a short one two or more. Those with other words are kept together only if the Jaccard similarity of
     their five-word shingles is at least ``similarity``. Of each connected class, the passages of the
     document with the smallest id stay. All others are returned, overlapping ones as one stretch:
     ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, a document where
     the text stays. Every exact repeat of ``least_words`` words is found, up to half of that at its
     ends excepted. Repeats within one document alone, null, empty and short texts give no rows.
     """
-    key = Window.partitionBy("key")
-    found = passage_bands(documents, least_words, bands, rows).withColumns({
-        "lowest": F.min("content").over(key), "highest": F.max("content").over(key),
-        "first_doc": F.min("doc_id").over(Window.partitionBy("key", "content")), "last_doc": F.max("doc_id").over(Window.partitionBy("key", "content"))})
-    found = stored(found.where("lowest != highest or first_doc != last_doc"), "passages")
-    links = _similar_contents(found.where("lowest != highest"), documents, similarity)
-    groups = connected_components(links)
-    passages = (found.select("content", "doc_id", "start", "end").distinct().join(groups.withColumnRenamed("node", "content"), "content", "left")
+    found = stored(_colliding(passage_bands(documents, least_words, bands, rows)), "passages")
+    groups = connected_components(_similar_contents(found.where("other_content is not null"), documents, similarity))
+    passages = found.where("other_content is null").select("content", "doc_id", "start", "end")
+    passages = ((passages.distinct() if bands > 1 else passages).join(groups.withColumnRenamed("node", "content"), "content", "left")
                 .select(F.coalesce("component", "content").alias("class"), "doc_id", "start", "end"))
     kept = passages.groupBy("class").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id != last").drop("last")
     repeats = passages.join(kept, "class").where("doc_id != kept_doc_id")
@@ -126,7 +157,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = (F.coalesce(reached, F.lit(-2)) + 1 < F.col("start")).cast("int")
     return (repeats.withColumn("begins", begins).withColumn("stretch", F.sum("begins").over(order))
-            .groupBy("doc_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"))
+            .groupBy("doc_id", "stretch").agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"))
             .drop("stretch"))
 
 
