@@ -26,9 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.panel import CALENDAR_COLUMNS
-from ..session import bounded_broadcast
 
-MAX_SERIES = 5_000_000
 RESIDUAL_FEATURES = ["onpromotion", *CALENDAR_COLUMNS, "sku_category", "sale_amount"]
 STORE_FEATURES = ["geo_code", "province_code", "type_code", "group", "sku_category", "onpromotion",
                   *CALENDAR_COLUMNS]
@@ -51,7 +49,7 @@ def fit_trend(design: DataFrame, train_end: dt.date) -> DataFrame:
 
 def apply_trend(rows: DataFrame, coefs: DataFrame) -> DataFrame:
     """Attach intercept, slope and ``fitted`` to rows of categories with a fit."""
-    c = bounded_broadcast(coefs, MAX_SERIES)
+    c = coefs
     return rows.join(c, "sku_category").withColumn(
         "fitted", F.col("intercept") + F.col("slope") * F.col("trend"))
 

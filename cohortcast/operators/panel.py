@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 
 PAIR = ["store_id", "sku_category"]
 SERIES_DAY = ["sku_category", "date"]
@@ -22,9 +21,6 @@ CALENDAR_COLUMNS = ["month", "day_of_month", "day_of_year", "week_of_month", "we
                     "day_of_week", "is_wknd", "quarter", "season"]
 CATEGORY_CODES = list(range(1, 17))
 # Size bounds of dimension-like tables before they are broadcast.
-MAX_PAIRS = 5_000_000
-MAX_STORES = 1_000_000
-MAX_SPINE_ROWS = 1_000_000
 
 
 def zero_selling_pairs(sales: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def zero_selling_pairs(sales: DataFrame) -> DataFrame:
 
 
 def _without_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    return rows.join(bounded_broadcast(pairs.select(*PAIR), MAX_PAIRS), PAIR, "left_anti")
+    return rows.join(pairs.select(*PAIR), PAIR, "left_anti")
 
 
 def drop_zero_selling(sales: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -134,7 +130,7 @@ def date_spine(dates: DataFrame, offset: int | Column = 0) -> DataFrame:
 
 def training_design(panel: DataFrame, tiers: DataFrame) -> DataFrame:
     """Target, shared trend index, promotions, calendar and the category's tier."""
-    spine = bounded_broadcast(date_spine(panel), MAX_SPINE_ROWS)
+    spine = date_spine(panel)
     tier = F.broadcast(tiers.select("sku_category", "sale_amount"))
     return (panel.join(spine, "date").join(tier, "sku_category", "left")
             .select("sku_category", "date", "sales", "trend", "onpromotion",
@@ -150,7 +146,7 @@ def future_design(future_kept: DataFrame, train_design: DataFrame, tiers: DataFr
     """
     n_train = 0 if restart_trend else train_design.select("date").distinct().count()
     rows = future_kept.groupBy(*SERIES_DAY).agg(F.avg(F.col("onpromotion").cast("double")).alias("onpromotion"))
-    spine = bounded_broadcast(date_spine(future_kept, n_train), MAX_SPINE_ROWS)
+    spine = date_spine(future_kept, n_train)
     tier = F.broadcast(tiers.select("sku_category", "sale_amount"))
     return (rows.join(spine, "date").join(tier, "sku_category", "left")
             .select("sku_category", "date", "trend", "onpromotion",
@@ -185,7 +181,7 @@ def store_codes(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_feature_panel(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """History rows of known stores with the coded store attributes (inner join)."""
-    dim = bounded_broadcast(store_codes(sales, stores), MAX_STORES)
+    dim = store_codes(sales, stores)
     return sales.join(dim, "store_id").select(
         "row_id", "date", "store_id", "sku_category", "sales", "onpromotion",
         "geo_code", "province_code", "type_code", "group")

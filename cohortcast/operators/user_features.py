@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import seconds_between
-from ..session import bounded_broadcast, cut_lineage
+from ..session import cut_lineage
 from .quantiles import exact_quantiles
 
 USER = "id_for_vendor"
@@ -191,8 +191,7 @@ def country_gdp_tiers(indicator: DataFrame, year: int = 2020,
 def user_country_tier(cohort: DataFrame, tiers: DataFrame) -> DataFrame:
     """Country on each user's first cohort row (even if null) and its tier."""
     first = cohort.groupBy(USER).agg(F.min_by("country", "row_seq").alias("country"))
-    lookup = bounded_broadcast(tiers.select(F.col("country").alias("_country"), "gdp_value"),
-                               MAX_LOOKUP_ROWS)
+    lookup = tiers.select(F.col("country").alias("_country"), "gdp_value")
     return (first.join(lookup, first["country"] == lookup["_country"], "left")
             .select(USER, "country", "gdp_value"))
 
@@ -220,8 +219,7 @@ def subscriber_features(cohort: DataFrame, tiers: DataFrame) -> DataFrame:
         F.floor(F.avg(F.col("subscriber").cast("double"))).cast("int").alias("subscriber"),
         F.min_by("country", "row_seq").alias("country"),
         _first_non_null("device", "row_seq").alias("_dev"))
-    lookup = bounded_broadcast(tiers.select(F.col("country").alias("_country"), "gdp_value"),
-                               MAX_LOOKUP_ROWS)
+    lookup = tiers.select(F.col("country").alias("_country"), "gdp_value")
     eligible = (per_user.join(lookup, per_user["country"] == lookup["_country"], "inner")
                 .where(F.col("actions_count") > 0))
     sessions = session_summaries(cohort).select(USER, "num_of_unique_sessions", "action_per_session")

@@ -17,7 +17,7 @@ from ..ml import forecast as FC
 from ..operators import forecast_metrics as M
 from ..operators import panel as PN
 from ..operators import seasonality as SE
-from ..session import bounded_broadcast, run_dir
+from ..session import run_dir
 from ..sources.sales import ingest_sales
 from ..tables import read_table
 
@@ -142,11 +142,12 @@ def hybrid_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hybrid(spark, data_dir).forecasts
 
 
-def _store_rows_with_features(spark, data_dir):
+def _store_rows_with_features(spark, data_dir, hybrid):
     """Store residual training rows and forecast keys, both with store and calendar features."""
     kept, kept_future = _kept(spark, data_dir), _kept_future(spark, data_dir)
-    dim = bounded_broadcast(PN.store_codes(_sales(spark, data_dir), _stores(spark, data_dir)), PN.MAX_STORES)
-    res = FC.store_residuals(kept, _trend_fit(spark, data_dir), TRAIN_END)
+    dim = PN.store_codes(_sales(spark, data_dir), _stores(spark, data_dir))
+    in_sample = hybrid.forecasts.where("split = 'train'").select("sku_category", "date", F.col("forecast").alias("fitted"))
+    res = FC.store_residuals(kept, in_sample, TRAIN_END)
     promo = kept.select("row_id", F.col("onpromotion").cast("double").alias("onpromotion"))
     train = (res.join(promo, "row_id").join(dim, "store_id")
              .select("*", *PN.calendar_columns(F.col("date"))))
@@ -164,7 +165,7 @@ def store_hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store forecasts = category forecast - store residual model; writes models and table."""
     out = run_dir(spark, "store_hierarchy_forecast")
     hybrid = _hybrid(spark, data_dir)
-    train, keys = _store_rows_with_features(spark, data_dir)
+    train, keys = _store_rows_with_features(spark, data_dir, hybrid)
     result = FC.fit_hierarchy(hybrid, train, keys)
     hybrid.residual_model.write().overwrite().save(f"{out}/category_residual_model")
     hybrid.coefs.write.mode("overwrite").parquet(f"{out}/category_trend")

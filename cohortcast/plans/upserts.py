@@ -18,10 +18,12 @@ table. Nothing is deleted in place.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.cohort import first_day_cohort
 from ..operators.user_features import FEATURE_TABLE_COLUMNS, subscriber_features
@@ -89,13 +91,15 @@ def merge_event_batch(spark: SparkSession, store: str, batch: DataFrame, tiers:
     fresh = subscriber_features(first_day_cohort(events), tiers).withColumn("bucket", _bucket(n_buckets))
     current = _current(spark, store)
     if current is not None:
-        kept = spark.read.parquet(current).where(~F.col("bucket").isin(touched))
+        kept = spark.read.schema(fresh.schema).parquet(current).where(~F.col("bucket").isin(touched))
         fresh = fresh.unionByName(kept.select(*FEATURE_TABLE_COLUMNS, "bucket"))
     snapshot = f"{store}/features/{uuid.uuid4().hex}"
     fresh.write.partitionBy("bucket").parquet(snapshot)
+    write_text(spark, f"{store}/SCHEMA", fresh.schema.json())
     write_text(spark, f"{store}/CURRENT", snapshot)
     return snapshot
 
 
 def read_features(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(_current(spark, store)).select(*FEATURE_TABLE_COLUMNS)
+    schema = T.StructType.fromJson(json.loads(read_text(spark, f"{store}/SCHEMA")))
+    return spark.read.schema(schema).parquet(_current(spark, store)).select(*FEATURE_TABLE_COLUMNS)

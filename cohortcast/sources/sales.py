@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
 
-MAX_STORES = 1_000_000
 
 
 def split_by_keys(rows: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -22,8 +20,7 @@ def split_by_keys(rows: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFr
     One left join against the (broadcast, size-checked) store keys marks each row,
     so every input row lands in exactly one output.
     """
-    known = bounded_broadcast(stores.select("store_id").distinct()
-                              .withColumn("_known", F.lit(True)), MAX_STORES)
+    known = stores.select("store_id").distinct().withColumn("_known", F.lit(True))
     marked = rows.join(known, "store_id", "left")
     ok = (F.col("date").isNotNull() & F.col("store_id").isNotNull()
           & F.col("sku_category").isNotNull() & F.col("_known").isNotNull())

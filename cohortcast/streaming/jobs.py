@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import hours_between
 from ..operators.cohort import DEFAULT_HORIZON_HOURS
-from ..session import run_dir
+from ..session import is_folder, run_dir
 from ..sources.events import split_parsed, with_parsed_times
 from ..tables import STORE_SALES_SCHEMA, USAGE_EVENTS_SCHEMA
 
@@ -29,6 +29,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of ``folder`` whose names match ``glob``; if a folder has that name, the files in it."""
+    if is_folder(spark, f"{folder}/{glob}"):
+        folder, glob = f"{folder}/{glob}", "*.parquet"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -61,6 +61,12 @@ class FirstDayScorer:
                         F.col("_h").alias("hours_since_install"), F.col("_hs").alias("hours_to_subscribe"),
                         "subscriber", "app_session_id", "feature_name", "usage_duration", "accepted",
                         "device", "country"))
+        # What is closed at the end of the input gets a number below all others: a resumed stream goes on
+        # with the next batch number and must not write over it.
+        part = batch_id
+        if drain:
+            marks = spark.read.parquet(self._path("marks")) if path_exists(spark, self._path("marks")) else None
+            part = min(0, (marks.agg(F.min("batch_id")).first()[0] or 0) if marks is not None else 0) - 1
         closed_before = _earlier(spark, self._path("closed"), batch_id)
         if closed_before is not None:
             closed_keys = closed_before.select(USER).distinct()
@@ -69,13 +75,13 @@ class FirstDayScorer:
         else:
             late = rows.limit(0)
         late.agg(F.count(F.lit(1)).alias("late_rows")).write.mode("overwrite") \
-            .parquet(self._path(f"late/batch_id={batch_id}"))
-        rows.write.mode("overwrite").parquet(self._path(f"rows/batch_id={batch_id}"))
+            .parquet(self._path(f"late/batch_id={part}"))
+        rows.write.mode("overwrite").parquet(self._path(f"rows/batch_id={part}"))
 
         marks_before = _earlier(spark, self._path("marks"), batch_id)
         # Event-time high mark of first-day rows (far-off device clocks fall outside the day).
         high = rows.agg(F.max("device_timestamp").alias("high"))
-        high.write.mode("overwrite").parquet(self._path(f"marks/batch_id={batch_id}"))
+        high.write.mode("overwrite").parquet(self._path(f"marks/batch_id={part}"))
         all_marks = spark.read.parquet(self._path("marks")).where(F.col("batch_id") <= batch_id)
         mark = all_marks.agg(F.max("high")).first()[0]
         if marks_before is None and mark is None and not drain:
@@ -92,15 +98,15 @@ class FirstDayScorer:
         if closed_before is not None:
             candidates = candidates.join(closed_before.select(USER), USER, "left_anti")
         closing = candidates.select(USER)
-        closing.write.mode("overwrite").parquet(self._path(f"closed/batch_id={batch_id}"))
-        closing = spark.read.parquet(self._path(f"closed/batch_id={batch_id}"))
+        closing.write.mode("overwrite").parquet(self._path(f"closed/batch_id={part}"))
+        closing = spark.read.parquet(self._path(f"closed/batch_id={part}"))
         cohort = all_rows.join(closing, USER, "left_semi").select(*COHORT_COLS)
         feats = subscriber_features(cohort, self.tiers)
         scored = CL.score(self.trained.final_model(), feats.withColumn(CL.LABEL, F.lit(0)))
         t = self.trained.threshold
         scored.select(USER, "score", F.lit(t).alias("threshold"),
                       (F.col("score") >= F.lit(t)).cast("int").alias("prediction")) \
-            .write.mode("overwrite").parquet(self._path(f"scored/batch_id={batch_id}"))
+            .write.mode("overwrite").parquet(self._path(f"scored/batch_id={part}"))
 
 
 def run_first_day_scoring(spark: SparkSession, events: DataFrame, scorer: FirstDayScorer,

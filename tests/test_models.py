@@ -20,8 +20,7 @@ from cohortcast.streaming import jobs as SJ
 from cohortcast.streaming.scoring import FirstDayScorer, run_first_day_scoring
 from cohortcast.tables import USAGE_EVENTS_SCHEMA, read_table
 
-TINY = CL.ModelConfig(max_iter=8, max_depth=3, weights=(5.0, 20.0), n_folds=3, n_repeats=1,
-                      search_max_iter=4, parallelism=4)
+TINY = CL.ModelConfig(max_iter=8, max_depth=3, weights=(5.0, 20.0), n_folds=3, n_repeats=1, parallelism=4)
 
 
 def _u(seed, col):
