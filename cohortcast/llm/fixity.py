@@ -45,7 +45,7 @@ def hash_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int =
                      F.struct("place", child.alias("line")))), lambda x: x["line"])), 256).alias("hash"))
                  .select("archive", F.lit(number).alias("level"), "place", "length", "hash"))
         tree = tree.union(level)
-    return tree
+    return stored(tree, "hash_tree")
 
 
 def differing_records(tree: DataFrame, replica: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT, levels: int = LEVELS) -> DataFrame:
@@ -65,6 +65,7 @@ def differing_records(tree: DataFrame, replica: DataFrame, range_bytes: int = RA
                 nodes = nodes.withColumn("parent", parent).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
             sides.append(nodes)
         found = sides[0].join(sides[1], ["archive", "place"], "full").where(~F.col("hash").eqNullSafe(F.col("other_hash")))
+        found = stored(found, "fixity")
         suspects = found.select("archive", F.col("place").alias("parent"))
     problem = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("changed")
     return found.select("archive", F.col("place").alias("offset"), F.coalesce("hash_length", "other_hash_length").alias("length"), problem.alias("problem"))

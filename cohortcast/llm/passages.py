@@ -144,7 +144,8 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     document with the smallest id stay. All others are returned, overlapping ones as one stretch:
     ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, a document where
     the text stays. Every exact repeat of ``least_words`` words is found, up to half of that at its
-    ends excepted. Repeats within one document alone, null, empty and short texts give no rows.
+    ends excepted. Of a near-copy, stretches are found in which about half as many words are the same.
+    Repeats within one document alone, null, empty and short texts give no rows.
     """
     found = stored(_colliding(passage_bands(documents, least_words, bands, rows)), "passages")
     groups = connected_components(_similar_contents(found.where("other_content is not null"), documents, similarity))
