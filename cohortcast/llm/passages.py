@@ -78,7 +78,7 @@ def passage_bands(documents: DataFrame, least_words: int = 50, bands: int = 1, r
 
 
 def _colliding(banded: DataFrame) -> DataFrame:
-    """Passages that share their key with another, and pairs of different contents in one bucket.
+    """Passages that share their key with another document's, and pairs of different contents in one bucket.
 
     Rows with a null ``other`` are the passages; the others pair the first passage of a content with the
     bucket's first one and with its predecessor there. Buckets stream through in order of their
@@ -94,17 +94,21 @@ def _colliding(banded: DataFrame) -> DataFrame:
             before = np.concatenate([[False, joined], rows[0, 2:] == rows[0, 1:-1]])
             judged = np.arange(1, rows.shape[1] - 1)
             first = np.maximum.accumulate(np.where(before, 0, np.arange(rows.shape[1])))
-            single = judged[before[judged] | before[judged + 1]]
-            new = judged[before[judged] & (rows[1, judged] != rows[1, judged - 1])]
-            pairs = np.concatenate([new, new[first[new] != new - 1]]), np.concatenate([new - 1, first[new[first[new] != new - 1]]])
-            at, other = np.concatenate([single, pairs[0]]), np.concatenate([np.zeros(len(single), np.int64), pairs[1]])
+            content, doc = rows[1], rows[2]
+            # Passages of one text overlap and often share a key; only other documents' passages count.
+            single = judged[(before[judged] & (doc[judged] != doc[judged - 1])) | (before[judged + 1] & (doc[judged] != doc[judged + 1]))
+                            | (doc[judged] != doc[first[judged]])]
+            new = judged[before[judged] & (content[judged] != content[judged - 1])]
+            at, other = np.concatenate([new, new]), np.concatenate([new - 1, first[new]])
+            apart = (doc[at] != doc[other]) & (content[at] != content[other])
+            at, other = np.concatenate([single, at[apart]]), np.concatenate([np.zeros(len(single), np.int64), other[apart]])
             alone = np.arange(len(at)) < len(single)
             yield pa.RecordBatch.from_arrays([*(pa.array(rows[i, at]) for i in range(1, 5)), *(pa.array(rows[i, other], mask=alone) for i in range(1, 5))],
                                              [*names[1:], *(f"other_{name}" for name in names[1:])])
             kept, joined = rows[:, [first[-1], -1]], before[-1]
 
     kinds = ", ".join(f"{side}{name} long" for side in ("", "other_") for name in names[1:])
-    return banded.repartition("key").sortWithinPartitions("key", "content").mapInArrow(found, kinds)
+    return banded.repartition("key").sortWithinPartitions("key", "content", "doc_id").mapInArrow(found, kinds)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[np.ndarray]:
