@@ -95,9 +95,11 @@ def _colliding(banded: DataFrame) -> DataFrame:
             judged = np.arange(1, rows.shape[1] - 1)
             first = np.maximum.accumulate(np.where(before, 0, np.arange(rows.shape[1])))
             content, doc = rows[1], rows[2]
+            same = before & np.concatenate([[False], content[1:] == content[:-1]])
+            alike = np.maximum.accumulate(np.where(same, 0, np.arange(rows.shape[1])))
             # Passages of one text overlap and often share a key; only other documents' passages count.
             single = judged[(before[judged] & (doc[judged] != doc[judged - 1])) | (before[judged + 1] & (doc[judged] != doc[judged + 1]))
-                            | (doc[judged] != doc[first[judged]])]
+                            | (doc[judged] != doc[first[judged]]) | (doc[judged] != doc[alike[judged]])]
             new = judged[before[judged] & (content[judged] != content[judged - 1])]
             at, other = np.concatenate([new, new]), np.concatenate([new - 1, first[new]])
             apart = (doc[at] != doc[other]) & (content[at] != content[other])
