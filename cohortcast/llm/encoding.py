@@ -11,27 +11,33 @@ from operator import itemgetter
 import numpy as np
 
 # Unicode white space. A text may be cut before any run of it without changing its tokens.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_INSIDE = re.compile(f"{_SPACE} ")
+_CUT = re.compile(f"(?<!{_SPACE}) ")
+
+
+def _cut(text: str) -> list[str]:
+    """The parts of a text between spaces that begin a run of white space."""
+    return _CUT.split(text) if _INSIDE.search(text) else text.split(" ")
 
 
 class _PieceIds(dict):
-    """Token ids of pieces as little-endian unsigned 32-bit integers."""
+    """Token ids of pieces, behind ``lead``, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, lead: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.lead = tokenizer, lead
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self[piece] = array("I", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
         return ids
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode many pieces as one text; each must be one white-space character and a word."""
-        found = self.tokenizer.encode("".join(pieces), add_special_tokens=False)
+        """Encode many pieces, each behind a space, as one text; none may begin or end with white space."""
+        found = self.tokenizer.encode(" ".join(["", *pieces]), add_special_tokens=False)
         ids = array("I", found.ids).tobytes()
         starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
-        limits = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        limits = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
         last = 0
         for piece, end in zip(pieces, (4 * np.searchsorted(starts, limits)).tolist()):
             self[piece] = ids[last:end]
@@ -41,8 +47,8 @@ class _PieceIds(dict):
 class TextEncoder:
     """Encodes whole texts exactly as the tokenizer does, but each distinct piece only once.
 
-    A piece is a run of white space with the word behind it. Tokenizers that split texts into
-    words before merging never join tokens across a piece's start, so the pieces' ids in order
+    A text is cut before each space that begins a run of white space. Tokenizers that split texts
+    into words before merging never join tokens across such a cut, so the pieces' ids in order
     are the text's ids. Strings of special tokens inside a text are ordinary text. When more than
     ``pieces`` pieces are known, all are forgotten and encoded anew as they come.
     """
@@ -52,18 +58,20 @@ class TextEncoder:
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        self._ids, self._most = _PieceIds(tokenizer), pieces
+        self._first, self._ids, self._most = _PieceIds(tokenizer, ""), _PieceIds(tokenizer, " "), pieces
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
         for group in _groups(texts):
-            pieces = [_PIECES.findall(text) if text else [] for text in group]
-            if len(self._ids) > self._most:
-                self._ids.clear()
+            pieces = [_cut(text or "") for text in group]
+            firsts = [known.pop(0) for known in pieces]
+            for memory in (self._first, self._ids):
+                if len(memory) > self._most:
+                    memory.clear()
             new = set().union(*pieces).difference(self._ids)
-            self._ids.learn([x for x in new if x[0] in " \n" and not x[1:2].isspace() and len(x) > 1])
-            for known in pieces:
-                yield b"".join(map(self._ids.__getitem__, known))
+            self._ids.learn([x for x in new if x and not x[0].isspace() and not x[-1].isspace()])
+            for first, known in zip(firsts, pieces):
+                yield self._first[first] + b"".join(map(self._ids.__getitem__, known))
 
 
 def _groups(texts: Iterable[str | None], size: int = 2_000_000) -> Iterator[list[str | None]]:
