@@ -27,19 +27,28 @@ class _PieceIds(dict):
     def __init__(self, tokenizer, lead: str):
         super().__init__()
         self.tokenizer, self.lead = tokenizer, lead
+        # Byte-level vocabularies write a space as this letter; then the ids alone show where pieces begin.
+        self.spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+        if any(token[0] == "\u0120" for token in tokenizer.encode(" a", add_special_tokens=False).tokens):
+            self.spaced[[i for token, i in tokenizer.get_vocab().items() if token[:1] == "\u0120"]] = True
 
     def __missing__(self, piece: str) -> bytes:
         ids = self[piece] = array("I", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
         return ids
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode many pieces, each behind a space, as one text; none may begin or end with white space."""
-        found = self.tokenizer.encode(" ".join(["", *pieces]), add_special_tokens=False)
-        ids = array("I", found.ids).tobytes()
-        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
-        limits = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
-        last = 0
-        for piece, end in zip(pieces, (4 * np.searchsorted(starts, limits)).tolist()):
+        """Encode many pieces, each behind a space, as one text; none may hold a space or begin or end with white space."""
+        text = " ".join(["", *pieces])
+        if self.spaced.any():
+            found = array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ends = np.append(np.flatnonzero(self.spaced[np.frombuffer(found, np.uint32)])[1:], len(found))
+        else:
+            encoded = self.tokenizer.encode(text, add_special_tokens=False)
+            found = array("I", encoded.ids)
+            starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(found))
+            ends = np.searchsorted(starts, np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1))
+        ids, last = found.tobytes(), 0
+        for piece, end in zip(pieces, (4 * ends).tolist()):
             self[piece] = ids[last:end]
             last = end
 
@@ -69,7 +78,7 @@ class TextEncoder:
                 if len(memory) > self._most:
                     memory.clear()
             new = set().union(*pieces).difference(self._ids)
-            self._ids.learn([x for x in new if x and not x[0].isspace() and not x[-1].isspace()])
+            self._ids.learn([x for x in new if x and " " not in x and not x[0].isspace() and not x[-1].isspace()])
             for first, known in zip(firsts, pieces):
                 yield self._first[first] + b"".join(map(self._ids.__getitem__, known))
 
