@@ -9,165 +9,194 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.components import connected_components, stored
-from cohortcast.llm.words import mix, shingle_hashes, slices, split_words
+from cohortcast.llm.components import stored
+from cohortcast.llm.words import Words, mix, shingle_hashes, slices, split_words
 
 SHINGLE = 5
 
 
-def _anchors(shingles: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
-    """Positions with the smallest of any ``window`` consecutive hashes of one row.
+def _anchors(grams: np.ndarray, rows: np.ndarray, window: int, size: int) -> np.ndarray:
+    """Positions with the smallest of any ``window`` consecutive hashes of ``size`` words of one row.
 
     The choice depends on these hashes only, so a passage has the same anchors in every text.
     """
-    n = len(shingles) - window + 1
+    n = len(grams) - window + 1
     if n < 1:
         return np.zeros(0, np.int64)
-    least = (shingles >> np.uint64(32) << np.uint64(32)) | np.arange(len(shingles), dtype=np.uint64)
+    least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     span = 1
     while 2 * span <= window:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[:n], least[window - span:window - span + n])
     row_end = np.repeat(rows[1:], np.diff(rows))[:n]
-    return np.unique(least[np.arange(n) + window + SHINGLE - 1 <= row_end] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.unique(least[np.arange(n) + window + size - 1 <= row_end] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _bands(shingles: np.ndarray, bands: int, rows: int) -> list[np.ndarray]:
-    """A key for each band: the hash of ``rows`` MinHash values of each line of ``shingles``."""
-    keys = []
-    for band in range(bands):
-        key = np.full(len(shingles), band + 1, np.uint64)
-        for row in range(rows):
-            seed = np.uint64((band * rows + row + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-            key = mix(key ^ mix(shingles ^ seed).min(axis=1, initial=~np.uint64(0)))
-        keys.append(key)
-    return keys
+def _seeds(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions and hashes of short word runs, and their length.
 
+    Any stretch of ``least_words // 2 - 1`` words holds one. A near-copy of ``least_words`` words with a
+    similarity of 0.8 has at most one changed place, so one of its unchanged sides is that long.
+    """
+    run = max(2, least_words // 2 - 1)
+    size = (run + 1) // 2
+    grams = shingle_hashes(words.hashes, size)
+    at = _anchors(grams, words.rows, run - size + 1, size)
+    return at, grams[at], size
 
-def passage_bands(documents: DataFrame, least_words: int = 50, bands: int = 1, rows: int = 1) -> DataFrame:
-    """MinHash bands of passages that start at anchors, so that they are cut alike in every text.
 
-    Anchor spacing and passage length are each about half of ``least_words``. Any stretch of that many
-    words therefore holds a whole passage, and the passages of a longer one overlap. Returns
-    ``key``, ``content`` (hash of all the passage's words), ``doc_id``, ``start`` and ``end`` (bytes).
-    """
-    spacing = least_words // 2
-    length = least_words + 1 - spacing
+def _rows_of(words: Words, at: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.rows, at, side="right") - 1
+
+
+def _spans(words: Words, doc_id: pa.Array, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
+    """Document, first and last byte of the stretches from word ``first`` to word ``last``."""
+    row = _rows_of(words, first)
+    return [doc_id.take(pa.array(row)), *(pa.array((x - words.offsets[row]).astype(np.int32)) for x in (words.starts[first], words.ends[last]))]
 
-    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _seed_table(documents: DataFrame, least_words: int) -> DataFrame:
+    """The seeds of every text, and for each text long enough a row ``whole`` with a hash of all its words."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            shingles = shingle_hashes(words.hashes, SHINGLE)
-            at = _anchors(shingles, words.rows, spacing)
-            row = np.searchsorted(words.rows, at, side="right") - 1
-            inside = at + length <= words.rows[row + 1]
-            at, row = at[inside], row[inside]
-            content = np.zeros(len(at), np.uint64)
-            for i in range(length):
-                content = mix(content + words.hashes[at + i])
-            parts = shingles[at[:, None] + np.arange(length - SHINGLE + 1)]
-            doc_id = batch["doc_id"].take(pa.array(row))
-            start, end = (pa.array((x - words.offsets[row]).astype(np.int32)) for x in (words.starts[at], words.ends[at + length - 1]))
-            for key in _bands(parts, bands, rows):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), doc_id, start, end],
-                    ["key", "content", "doc_id", "start", "end"])
-
-    return documents.select("doc_id", "text").mapInArrow(banded, "key long, content long, doc_id long, start int, end int")
-
-
-def _colliding(banded: DataFrame) -> DataFrame:
-    """Passages that share their key with another document's, and pairs of different contents in one bucket.
-
-    Rows with a null ``other`` are the passages; the others pair the first passage of a content with the
-    bucket's first one and with its predecessor there. Buckets stream through in order of their
-    keys, so one of any size needs the memory of one batch.
-    """
-    names = ["key", "content", "doc_id", "start", "end"]
+            at, grams, size = _seeds(words, least_words)
+            sums = np.zeros(len(words.hashes) + 1, np.uint64)
+            place = np.arange(len(words.hashes)) - np.repeat(words.rows[:-1], np.diff(words.rows))
+            np.cumsum(mix(words.hashes + mix(place.astype(np.uint64))), out=sums[1:])
+            long = np.flatnonzero(np.diff(words.rows) >= least_words)
+            first, last = words.rows[long], words.rows[long + 1]
+            for whole, keys, a, b in ((False, grams, at, at + size - 1), (True, mix(sums[last] - sums[first]), first, last - 1)):
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *_spans(words, batch["doc_id"], a, b), pa.array(np.full(len(a), whole))],
+                                                 ["seed", "doc_id", "start", "end", "whole"])
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kept from batch to batch: the current bucket's first row, and the last row, whose successor is unknown.
-        kept, joined = np.zeros((5, 0), np.int64), False
-        for rows in _with_end(batches, names):
-            rows = np.concatenate([kept, rows if kept.size else rows[:, [0, *range(rows.shape[1])]]], axis=1)
-            before = np.concatenate([[False, joined], rows[0, 2:] == rows[0, 1:-1]])
-            judged = np.arange(1, rows.shape[1] - 1)
-            first = np.maximum.accumulate(np.where(before, 0, np.arange(rows.shape[1])))
-            content, doc = rows[1], rows[2]
-            same = before & np.concatenate([[False], content[1:] == content[:-1]])
-            alike = np.maximum.accumulate(np.where(same, 0, np.arange(rows.shape[1])))
-            # Passages of one text overlap and often share a key; only other documents' passages count.
-            single = judged[(before[judged] & (doc[judged] != doc[judged - 1])) | (before[judged + 1] & (doc[judged] != doc[judged + 1]))
-                            | (doc[judged] != doc[first[judged]]) | (doc[judged] != doc[alike[judged]])]
-            new = judged[before[judged] & (content[judged] != content[judged - 1])]
-            at, other = np.concatenate([new, new]), np.concatenate([new - 1, first[new]])
-            apart = (doc[at] != doc[other]) & (content[at] != content[other])
-            at, other = np.concatenate([single, at[apart]]), np.concatenate([np.zeros(len(single), np.int64), other[apart]])
-            alone = np.arange(len(at)) < len(single)
-            yield pa.RecordBatch.from_arrays([*(pa.array(rows[i, at]) for i in range(1, 5)), *(pa.array(rows[i, other], mask=alone) for i in range(1, 5))],
-                                             [*names[1:], *(f"other_{name}" for name in names[1:])])
-            kept, joined = rows[:, [first[-1], -1]], before[-1]
-
-    kinds = ", ".join(f"{side}{name} long" for side in ("", "other_") for name in names[1:])
-    return banded.repartition("key").sortWithinPartitions("key", "content", "doc_id").mapInArrow(found, kinds)
-
-
-def _with_end(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[np.ndarray]:
-    """The batches' columns as the lines of a matrix, and at the end a row whose key differs from the last."""
-    last = None
-    for batch in batches:
-        if batch.num_rows:
-            rows = np.stack([batch[name].to_numpy().astype(np.int64) for name in names])
-            last = rows[:, -1:]
-            yield rows
-    if last is not None:
-        yield np.concatenate([~last[:1], last[1:]])
-
-
-def _similar_contents(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of contents whose five-word shingles have the Jaccard ``similarity``."""
-    here, there = F.struct("doc_id", "start", "end"), F.struct("other_doc_id", "other_start", "other_end")
-    pairs = stored(pairs.groupBy(F.col("content").alias("a"), F.col("other_content").alias("b"))
-                   .agg(F.first(here).alias("place_a"), F.first(there.cast("struct<doc_id:long,start:long,end:long>")).alias("place_b")), "passages")
-    places = (pairs.select(F.col("a").alias("content"), F.col("place_a").alias("place"))
-              .union(pairs.select("b", "place_b")).groupBy("content").agg(F.first("place").alias("place")).select("content", "place.*"))
-    words = F.split(F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)"), r"[ \x09-\x0D]+")
-    texts = documents.select("doc_id", "text").join(places, "doc_id").select("content", words.alias("words"))
-    shingles = stored(texts.select("content", F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size("words") - SHINGLE), lambda i: F.xxhash64(F.slice("words", i + 1, SHINGLE)))).alias("shingles")), "passages")
-    both = (pairs.select("a", "b").join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "two"), "b"))
-    return both.where(F.size(F.array_intersect("one", "two")) >= similarity * F.size(F.array_union("one", "two"))).select("a", "b")
-
-
-def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, bands: int = 1, rows: int = 1) -> DataFrame:
-    """Stretches of text that an earlier document has too, exactly or nearly.
+    return documents.mapInArrow(found, "seed long, doc_id long, start int, end int, whole boolean")
 
-    ``documents`` needs ``doc_id`` (not null) and ``text``; other columns are ignored. Passages that share a
-    MinHash band are joined. By default that is one MinHash value: passages overlap, so a long
-    near-copy has many chances to collide and a short one two or more. Those with other words are kept together only if the Jaccard similarity of
-    their five-word shingles is at least ``similarity``. Of each connected class, the passages of the
-    document with the smallest id stay. All others are returned, overlapping ones as one stretch:
-    ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, a document where
-    the text stays. Every exact repeat of ``least_words`` words is found, up to half of that at its
-    ends excepted. Of a near-copy, stretches are found in which about half as many words are the same.
-    Repeats within one document alone, null, empty and short texts give no rows.
+
+def _repeats(places: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` two or more documents have, with the smallest of these as ``kept_doc_id``."""
+    firsts = places.groupBy(key).agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id != last").drop("last")
+    return places.join(firsts, key)
+
+
+def _exact_repeats(documents: DataFrame, shared: DataFrame, least_words: int) -> DataFrame:
+    """Every run of ``least_words`` words that an earlier document has too.
+
+    Only runs whose seeds are all ``shared`` can repeat, so few runs of other texts are compared.
     """
-    found = stored(_colliding(passage_bands(documents, least_words, bands, rows)), "passages")
-    groups = connected_components(_similar_contents(found.where("other_content is not null"), documents, similarity))
-    passages = found.where("other_content is null").select("content", "doc_id", "start", "end")
-    passages = ((passages.distinct() if bands > 1 else passages).join(groups.withColumnRenamed("node", "content"), "content", "left")
-                .select(F.coalesce("component", "content").alias("class"), "doc_id", "start", "end"))
-    kept = passages.groupBy("class").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id != last").drop("last")
-    repeats = passages.join(kept, "class").where("doc_id != kept_doc_id")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"])
+            grams = shingle_hashes(words.hashes, least_words)
+            at, _, size = _seeds(words, least_words)
+            row = _rows_of(words, at)
+            known = batch["seeds"]
+            owner = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(known).to_numpy(zero_copy_only=False))
+            known = (owner << 32) + known.flatten().to_numpy()
+            alone = np.zeros(len(words.hashes) + 1, np.int64)
+            alone[at[~np.isin((row << 32) + words.starts[at] - words.offsets[row], known)] + 1] = 1
+            alone = np.cumsum(alone)
+            first = np.arange(len(grams))
+            first = first[(alone[first + least_words - size + 1] == alone[first])
+                          & (first + least_words <= np.repeat(words.rows[1:], np.diff(words.rows))[:len(grams)])]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[first].view(np.int64)), *_spans(words, batch["doc_id"], first, first + least_words - 1)],
+                                             ["run", "doc_id", "start", "end"])
+
+    seeds = shared.groupBy("doc_id").agg(F.collect_list("start").alias("seeds"))
+    found = stored(documents.join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(runs, "run long, doc_id long, start int, end int"), "passages")
+    return _repeats(found, "run").where("doc_id != kept_doc_id").select("doc_id", "start", "end", "kept_doc_id")
+
+
+def _alike(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """First and last shingle of the longest stretches of ``one`` that are similar to a stretch of ``two``.
+
+    Shared shingles in the same order are chained. A stretch counts if it has ``least`` shingles in both texts
+    and the shared ones make up ``similarity`` of all.
+    """
+    order = np.argsort(two, kind="stable")
+    at = np.minimum(np.searchsorted(two[order], one), len(two) - 1)
+    here = np.flatnonzero(two[order[at]] == one)
+    there = order[at[here]]
+    if not len(here):
+        return here, here
+    # A shingle that ``two`` has more than once belongs where the one before it leads.
+    k = 1
+    jumps = np.flatnonzero((np.diff(here) == 1) & (np.diff(there) != 1)) + 1
+    for jump in jumps:
+        if jump >= k and there[jump - 1] + 1 < len(two):
+            n = min(len(one) - here[jump], len(two) - there[jump - 1] - 1)
+            same = one[here[jump]:here[jump] + n] == two[there[jump - 1] + 1:there[jump - 1] + 1 + n]
+            n = n if same.all() else int(same.argmin())
+            there[jump:jump + n] = there[jump - 1] + 1 + np.arange(n)
+            k = jump + n
+    apart, missed = np.diff(there) - 1, np.diff(here) - 1
+    loss = np.where(apart < 0, 1e9, (apart + missed) * similarity / (1 - similarity))
+    score = np.arange(len(here)) - np.concatenate([[0], np.cumsum(loss)])
+    best = np.maximum.accumulate(score[::-1])[::-1]
+    last = np.searchsorted(-best, 1 + 1e-6 - score, side="right") - 1
+    long = (here[last] - here >= least - 1) & (there[last] - there >= least - 1)
+    first, last = here[long], here[last[long]]
+    new = np.concatenate([[True], last[1:] > np.maximum.accumulate(last)[:-1]]) if len(last) else np.zeros(0, bool)
+    return first[new], last[new]
+
+
+def _near_repeats(documents: DataFrame, pairs: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Stretches of ``doc_id`` that are similar to one of ``kept_doc_id``, for each of the ``pairs``."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, other = split_words(batch["text"]), split_words(batch["kept_text"])
+            one, two = shingle_hashes(words.hashes, SHINGLE), shingle_hashes(other.hashes, SHINGLE)
+            firsts, lasts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for (a, b), (c, d) in zip(zip(words.rows[:-1], words.rows[1:]), zip(other.rows[:-1], other.rows[1:])):
+                if min(b - a, d - c) >= least_words:
+                    first, last = _alike(one[a:b - SHINGLE + 1], two[c:d - SHINGLE + 1], least_words - SHINGLE + 1, similarity)
+                    firsts.append(first + a)
+                    lasts.append(last + a + SHINGLE - 1)
+            first, last = np.concatenate(firsts), np.concatenate(lasts)
+            yield pa.RecordBatch.from_arrays([*_spans(words, batch["doc_id"], first, last), batch["kept_doc_id"].take(pa.array(_rows_of(words, first)))],
+                                             ["doc_id", "start", "end", "kept_doc_id"])
+
+    texts = documents.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
+    return (pairs.join(documents, "doc_id").join(texts, "kept_doc_id").select("doc_id", "text", "kept_doc_id", "kept_text")
+            .mapInArrow(compared, "doc_id long, start int, end int, kept_doc_id long"))
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """Overlapping and adjacent stretches of a document as one."""
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = (F.coalesce(reached, F.lit(-2)) + 1 < F.col("start")).cast("int")
     return (repeats.withColumn("begins", begins).withColumn("stretch", F.sum("begins").over(order))
-            .groupBy("doc_id", "stretch").agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"))
+            .groupBy("doc_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"))
             .drop("stretch"))
 
 
+def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Stretches of text that an earlier document has too, exactly or nearly.
+
+    ``documents`` needs ``doc_id`` (not null, each once) and ``text``; other columns are ignored. Every word that
+    lies in an exact repeat of ``least_words`` words or more is found, whichever earlier document has it. For
+    near-copies, a text is compared with the first document of each short word run they share. A near-copy has
+    at least ``least_words`` words in both texts, and a Jaccard similarity of their five-word shingles of at
+    least ``similarity``; it is followed to its full length. Overlapping stretches are returned as one:
+    ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, the first of the earlier documents.
+    Repeats within one document alone, null, empty and short texts give no rows.
+    """
+    documents = documents.select("doc_id", "text")
+    seeds = stored(_seed_table(documents, least_words), "passages")
+    copies = stored(_repeats(seeds.where("whole"), "seed").where("doc_id != kept_doc_id").select("doc_id", "start", "end", "kept_doc_id"), "passages")
+    single = seeds.where("not whole").drop("whole", "end").join(copies.select("doc_id"), "doc_id", "left_anti")
+    shared = stored(_repeats(single, "seed"), "passages")
+    exact = _exact_repeats(documents, shared, least_words)
+    first = shared.where("doc_id != kept_doc_id").select("doc_id", "kept_doc_id").distinct()
+    found = stored(_merged(exact.union(_near_repeats(documents, first, least_words, similarity))), "passages")
+    return found.union(copies)
+
+
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with the stretches ``start`` to ``end`` of ``passages`` cut out, all columns as before.
 

@@ -172,11 +172,34 @@ def test_repeated_passages_are_cut_from_all_but_one(spark, odd, empty):
     assert {r.doc_id for r in found.collect()} == {1, 2, 3, 4, 10}
     rest = {r.doc_id: r for r in passages.without_passages(docs, found).collect()}
     assert [" ".join(shared.split()[24:36]) in rest[i].text for i in range(5)] == [True] + [False] * 4
+    assert [rest[i].text.split() for i in range(1, 5)] == [words(30 + i, 80) + words(50 + i, 80) for i in range(1, 5)]
     assert rest[9].text == text(99, 400) and rest[0].key == "x"
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {6}
     assert passages.repeated_passages(empty).count() == 0
 
 
+def cut_words(docs):
+    """The words that are cut from each document."""
+    found = passages.repeated_passages(docs).join(docs, "doc_id").collect()
+    cut = {}
+    for r in sorted(found, key=lambda r: (r.doc_id, r.start)):
+        cut.setdefault(r.doc_id, []).extend(r.text.encode()[r.start:r.end].decode().split())
+    return cut
+
+
+def test_repeated_passages_are_cut_whole_and_only_from_the_least_length(spark):
+    rows, expected = [], {}
+    for i, n in enumerate((26, 40, 49, 50, 51, 60, 75, 100, 333)):
+        shared = text(1000 + i, n)
+        rows += [(10 * i + k, f"{text(2000 + 10 * i + k, 70)} {shared} {text(3000 + 10 * i + k, 70)}") for k in range(3)]
+        expected |= {10 * i + k: shared.split() for k in (1, 2) if n >= 50}
+    # The longest match is not with the first document that has a part of it.
+    long = words(4000, 120)
+    rows += [(500, " ".join(long[:60])), (501, " ".join([*words(4001, 9), *long])), (502, " ".join([*long, *words(4002, 9)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert cut_words(docs) == {**expected, 501: long[:60], 502: long}
+
+
 def test_statistics_and_rules(spark, odd, empty):
     found = {r.doc_id: r for r in quality.text_statistics(odd.union(spark.createDataFrame([(20, "a b c d e a b c d e f\n#x\n#x", "")], SCHEMA))).collect()}
     assert tuple(found[20])[1:6] == (13, 15, 2, 1, 10)
