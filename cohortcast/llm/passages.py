@@ -165,6 +165,116 @@ def _near_repeats(documents: DataFrame, pairs: DataFrame, least_words: int, simi
             .mapInArrow(compared, "doc_id long, start int, end int, kept_doc_id long"))
 
 
+def _excerpts(documents: DataFrame, places: DataFrame, least_words: int) -> DataFrame:
+    """The shingles around each of the ``places``, from ``2 * least_words`` words before to as many after it, and its own number there."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"])
+            shingles = shingle_hashes(words.hashes, SHINGLE)
+            row = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["places"]).to_numpy(zero_copy_only=False))
+            seed, start = batch["places"].flatten().flatten()
+            at = np.searchsorted(words.starts, start.to_numpy() + words.offsets[row])
+            first = np.maximum(words.rows[row], at - 2 * least_words)
+            size = np.minimum(words.rows[row + 1] - SHINGLE + 1, at + 2 * least_words) - first
+            ends = np.concatenate([[0], np.cumsum(size)])
+            around = shingles[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
+            yield pa.RecordBatch.from_arrays(
+                [seed, batch["doc_id"].take(pa.array(row)), pa.array((at - first).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(around.view(np.int64)))],
+                ["seed", "doc_id", "at", "shingles"])
+
+    by_text = places.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start")).alias("places"))
+    return documents.join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(cut, "seed long, doc_id long, at int, shingles array<long>")
+
+
+def _shared_counts(shingles: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the excerpts share, repeated ones counted as often as both have them."""
+    row = np.repeat(np.arange(len(shingles)), [len(x) for x in shingles])
+    values = np.concatenate(shingles)
+    order = np.lexsort((values, row))
+    values, row = values[order], row[order]
+    place = np.arange(len(values))
+    new = np.concatenate([[True], (values[1:] != values[:-1]) | (row[1:] != row[:-1])])
+    values = mix(values + mix((place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)))
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    common = count[column] > 1
+    row, column = row[common], (np.cumsum(count > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(shingles), len(shingles)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((len(shingles), 4096), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _around(shingles: list[np.ndarray], at: np.ndarray, reach: int) -> np.ndarray:
+    """The excerpts as lines of a table with the seed in column ``reach``; cells outside an excerpt equal no other."""
+    table = np.arange(len(shingles) * (2 * reach + 1), dtype=np.uint64).reshape(len(shingles), -1)
+    for line, values, place in zip(table, shingles, at):
+        line[reach - place:reach - place + len(values)] = values
+    return table
+
+
+def _run_lengths(table: np.ndarray, one: int, others: np.ndarray, reach: int) -> np.ndarray:
+    """How many shingles in a row, with the seed's among them, a line has in common with each of the others."""
+    differs = table[others] != table[one]
+    differs[:, 0] = differs[:, -1] = True
+    return differs[:, reach:].argmax(axis=1) + differs[:, reach::-1].argmax(axis=1) - 1
+
+
+def _similar_places(excerpts: DataFrame, least_words: int, similarity: float, tile: int) -> DataFrame:
+    """For each excerpt, the first earlier document with the same seed in a similar stretch.
+
+    All excerpts of a seed are compared with each other, in tiles of about ``tile`` by ``tile``.
+    """
+    least = least_words - SHINGLE + 1
+    needed = 2 * similarity * least / (1 + similarity) - 1e-3
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for group in batch["excerpts"]:
+                doc, part, at, lists = group.values.flatten()
+                doc, part, at = doc.to_numpy(), part.to_numpy(), at.to_numpy()
+                ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy())])
+                values = lists.flatten().to_numpy().view(np.uint64)
+                shingles = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+                shared = _shared_counts(shingles)
+                likely = (shared >= needed) & (doc[None, :] < doc[:, None])
+                if part.min() != part.max():
+                    likely &= part[None, :] != part[:, None]
+                table = _around(shingles, at, 2 * least_words + 1) if likely.any() else None
+                for one in np.flatnonzero(likely.any(axis=1)):
+                    others = np.flatnonzero(likely[one])
+                    # A run that is too short by itself needs more shared shingles beyond it.
+                    run = _run_lengths(table, one, others, 2 * least_words + 1)
+                    others = others[(run >= least) | (shared[one, others] > run)]
+                    for two in others[np.argsort(doc[others])]:
+                        first, last = _alike(shingles[one], shingles[two], least, similarity)
+                        if ((first <= at[one]) & (at[one] <= last)).any():
+                            found.append((doc[one], doc[two]))
+                            break
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["doc_id", "kept_doc_id"])
+
+    tiles = excerpts.groupBy("seed").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
+    dealt = (excerpts.join(tiles, "seed").withColumn("one", F.expr("cast(pmod(xxhash64(doc_id), tiles) as int)"))
+             .withColumn("two", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))))
+    groups = dealt.groupBy("seed", F.least("one", "two"), F.greatest("one", "two")).agg(F.collect_list(F.struct("doc_id", "one", "at", "shingles")).alias("excerpts"))
+    return groups.select("excerpts").mapInArrow(compared, "doc_id long, kept_doc_id long").distinct()
+
+
+def _outside(places: DataFrame, found: DataFrame) -> DataFrame:
+    """Those of the ``places`` that lie in no stretch ``found``, if two documents or more still have their seed."""
+    stretches = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+    rest = places.join(stretches, "doc_id", "left").where(
+        F.col("stretches").isNull() | ~F.exists("stretches", lambda x: (x["start"] <= F.col("start")) & (F.col("start") < x["end"])))
+    return _repeats(rest.select("seed", "doc_id", "start"), "seed").select("seed", "doc_id", "start")
+
+
 def _merged(repeats: DataFrame) -> DataFrame:
     """Overlapping and adjacent stretches of a document as one."""
     order = Window.partitionBy("doc_id").orderBy("start", "end")
@@ -175,14 +285,15 @@ def _merged(repeats: DataFrame) -> DataFrame:
             .drop("stretch"))
 
 
-def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, tile: int = 512) -> DataFrame:
     """Stretches of text that an earlier document has too, exactly or nearly.
 
     ``documents`` needs ``doc_id`` (not null, each once) and ``text``; other columns are ignored. Every word that
-    lies in an exact repeat of ``least_words`` words or more is found, whichever earlier document has it. For
-    near-copies, a text is compared with the first document of each short word run they share. A near-copy has
-    at least ``least_words`` words in both texts, and a Jaccard similarity of their five-word shingles of at
-    least ``similarity``; it is followed to its full length. Overlapping stretches are returned as one:
+    lies in an exact repeat of ``least_words`` words or more is found, whichever earlier document has it. A near-copy
+    has at least ``least_words`` words in both texts, and a Jaccard similarity of their five-word shingles of at
+    least ``similarity``; it is followed to its full length. Texts that share a short word run are compared first
+    with the first document that has it. Where the run then still stays in several documents, all of these are
+    compared with each other, ``tile`` by ``tile``. Overlapping stretches are returned as one:
     ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, the first of the earlier documents.
     Repeats within one document alone, null, empty and short texts give no rows.
     """
@@ -194,7 +305,9 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     exact = _exact_repeats(documents, shared, least_words)
     first = shared.where("doc_id != kept_doc_id").select("doc_id", "kept_doc_id").distinct()
     found = stored(_merged(exact.union(_near_repeats(documents, first, least_words, similarity))), "passages")
-    return found.union(copies)
+    rest = stored(_outside(shared, found), "passages")
+    pairs = stored(_similar_places(_excerpts(documents, rest, least_words), least_words, similarity, tile), "passages")
+    return _merged(found.union(_near_repeats(documents, pairs, least_words, similarity))).union(copies)
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -200,6 +200,21 @@ def test_repeated_passages_are_cut_whole_and_only_from_the_least_length(spark):
     assert cut_words(docs) == {**expected, 501: long[:60], 502: long}
 
 
+def test_each_text_is_compared_with_all_that_share_a_word_run(spark):
+    # All documents share 30 words, which alone are too few; what follows them differs from group to group.
+    rows, expected = [], {}
+    for k in range(40):
+        passage = words(5000, 30) + words(5100 + k % 20, 40)
+        passage[35] = f"changed{k}"
+        rows.append((k, " ".join([*words(5200 + k, 60), *passage, *words(5300 + k, 60)])))
+        if k >= 20:
+            expected[k] = passage
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert cut_words(docs) == expected
+    found = passages.repeated_passages(docs, tile=8).collect()
+    assert {r.doc_id: r.kept_doc_id for r in found} == {k: k - 20 for k in expected}
+
+
 def test_statistics_and_rules(spark, odd, empty):
     found = {r.doc_id: r for r in quality.text_statistics(odd.union(spark.createDataFrame([(20, "a b c d e a b c d e f\n#x\n#x", "")], SCHEMA))).collect()}
     assert tuple(found[20])[1:6] == (13, 15, 2, 1, 10)
