@@ -81,17 +81,22 @@ def _telling_words(examples: DataFrame, count: int, least: int) -> np.ndarray:
     return np.array([row.word for row in best.collect()], np.int64).view(np.uint64)
 
 
-def _swaps(rows: np.ndarray, words: np.ndarray, places: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """For each group mentioned in an example: the word's number and that of its replacements."""
-    old, new = [], []
-    for group in places:
-        for term in group[:-1]:
-            mentions = int((words == term).sum())
-            for other in group:
-                if other != term:
-                    old += [term] * mentions
-                    new += [other] * mentions
-    return np.array(old, np.int64), np.array(new, np.int64)
+def _swap_penalty(words: np.ndarray, chosen: np.ndarray, identity_terms: tuple[tuple[str, ...], ...]) -> np.ndarray:
+    """The matrix that gives, for any weights, the sum of squared changes of the log-odds under all swaps.
+
+    ``words`` are the numbers of the examples' words and stems. A swap takes a term and its stems out of an
+    example and puts in those of another term of its row.
+    """
+    penalty = np.zeros((len(chosen) + 1, len(chosen) + 1))
+    mentions = np.bincount(words, minlength=len(chosen))
+    for group in identity_terms:
+        has = np.zeros((len(group), len(chosen) + 1))
+        has[_present(pa.array(group), chosen)] = 1
+        numbers = np.searchsorted(chosen, np.array(hash_words(list(group)), np.uint64))
+        for term in range(len(group) - 1):
+            change = has[term] - np.delete(has, term, axis=0)
+            penalty += mentions[numbers[term]] * change.T @ change
+    return penalty
 
 
 def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, words: int = 512,
@@ -100,8 +105,8 @@ def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], .
 
     The ``words`` most informative words and stems are chosen by counts over all examples; the identity terms
     join them. A logistic regression on their presence is then fitted to ``most_examples`` examples, chosen
-    by a hash of the text. In each of these, every identity term is swapped for the others of its
-    row, the neutral one included, and the squared change of the log-odds times ``swap_penalty`` is added to
+    by a hash of the text. In each of these, every identity term is swapped with its stems for the others of
+    its row, the neutral one included, and the squared change of the log-odds times ``swap_penalty`` is added to
     the loss. Weights of groups that are only mentioned often in toxic texts so shrink to
     nothing. Rows without a label are ignored; a null text is empty. Without examples, or with
     one label only, the model knows the label's share alone.
@@ -109,7 +114,6 @@ def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], .
     examples = examples.select("text", F.col("label").cast("long").alias("label")).where("label is not null")
     terms = [list(hash_words(list(group))) for group in identity_terms]
     chosen = np.unique(np.concatenate([_telling_words(examples, words, least), *(np.array(g, np.uint64) for g in terms)]))
-    places = [np.searchsorted(chosen, np.array(group, np.uint64)).tolist() for group in terms]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -127,9 +131,7 @@ def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], .
     x[rows, present], x[:, -1] = 1, 1
 
     penalty = np.diag(np.r_[np.full(len(chosen), ridge), 1e-6])
-    old, new = _swaps(rows, present, places)
-    for a, b, sign in ((old, old, 1), (new, new, 1), (old, new, -1), (new, old, -1)):
-        np.add.at(penalty, (a, b), sign * swap_penalty)
+    penalty += swap_penalty * _swap_penalty(present, chosen, identity_terms)
     weights = np.zeros(len(chosen) + 1)
     share = (label.sum() + 0.5) / (len(label) + 1)
     weights[-1] = np.log(share / (1 - share))

@@ -242,6 +242,14 @@ def test_identity_terms_do_not_raise_the_score(spark):
     assert fair[1] - fair[2] < plain[1] - plain[2] and fair[1] < 0.3 and fair[3] > 0.7 and fair[4] == fair[2]
 
 
+def test_stems_of_identity_terms_do_not_raise_the_score(spark):
+    # Made up: a group is mentioned mostly in toxic sentences.
+    examples = spark.createDataFrame([(f"{text(i, 6)} {'christian' if i % 3 == 0 or i % 50 == 1 else ''}", int(i % 3 == 0)) for i in range(600)], "text string, label int")
+    docs = spark.createDataFrame([(1, "a christian neighbour"), (2, "a religious neighbour")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity(examples)).collect()}
+    assert abs(found[1] - found[2]) < 0.05
+
+
 def test_languages(spark, odd):
     texts = {"en": "the weather was good and they went with the others to that house", "de": "das wetter war gut und sie gingen mit den anderen nicht in jenes haus"}
     examples = spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 5 + [(None, "en"), ("x", None)], "text string, lang string")
