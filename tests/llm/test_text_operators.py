@@ -215,6 +215,17 @@ def test_each_text_is_compared_with_all_that_share_a_word_run(spark):
     assert {r.doc_id: r.kept_doc_id for r in found} == {k: k - 20 for k in expected}
 
 
+def test_near_copies_with_a_changed_word_are_found(spark):
+    rows, expected = [], {}
+    for k in range(200):
+        passage = words(6000 + k, 50 + k % 15)
+        near = list(passage)
+        near[5 + k % 40] = "changed"
+        rows += [(k, " ".join([*words(7000 + k, 40), *passage, *words(8000 + k, 40)])), (1000 + k, " ".join([*words(9000 + k, 40), *near, *words(10000 + k, 40)]))]
+        expected[1000 + k] = near
+    assert cut_words(spark.createDataFrame(rows, "doc_id long, text string")) == expected
+
+
 def test_statistics_and_rules(spark, odd, empty):
     found = {r.doc_id: r for r in quality.text_statistics(odd.union(spark.createDataFrame([(20, "a b c d e a b c d e f\n#x\n#x", "")], SCHEMA))).collect()}
     assert tuple(found[20])[1:6] == (13, 15, 2, 1, 10)
