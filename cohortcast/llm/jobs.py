@@ -19,6 +19,7 @@ from cohortcast.llm.quality import learn_rules, text_statistics, verdict, with_f
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.token_files import read_token_files, write_token_files
 from cohortcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from cohortcast.llm.vector_packing import pack_vectors
 from cohortcast.session import run_dir
 from cohortcast.tables import table_path
 
@@ -37,6 +38,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def fewest_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in as few windows of 2048 tokens as possible, with a checksum of each piece's ids."""
+    pieces = pack_vectors(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each one's place and checksum."""
     target = run_dir(spark, "token_files")

@@ -120,8 +120,8 @@ def pack(documents: DataFrame, tokenizer_path: str, size: int = 1024, end_id: in
             return batch
 
         for batch in slices(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(x.as_py() for x in batch["text"])):
-                ids += end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = ids.tobytes() + end
                 piece = Piece(doc_id, 0, len(ids) // 4, ids)
                 while piece.length >= size:
                     full, piece = piece.cut(size)

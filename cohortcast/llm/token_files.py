@@ -130,8 +130,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         def payload() -> Iterator[bytes]:
             for batch in slices(batches):
                 keys.append(batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64))
-                for ids in encoder.encode(x.as_py() for x in batch["text"]):
-                    ids = np.frombuffer(ids, "<u4")
+                for ids in encoder.encode(batch["text"]):
                     lengths.append(len(ids) + 1)
                     yield np.append(ids, np.uint32(end_id)).astype(dtype).tobytes()
 
