@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.components import stored
 from cohortcast.llm.decontamination import find_benchmark_passages, with_contamination
+from cohortcast.llm.hard_negatives import hard_negatives
 from cohortcast.llm.language import identify_languages, train_languages
 from cohortcast.llm.packing import pack
 from cohortcast.llm.passages import repeated_passages
@@ -44,6 +45,19 @@ def fewest_windows(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every 50th embedding, by inner products in steps of 1/256.
+
+    Embeddings without a label, or with a null or non-finite component, take no part. Where the id is
+    divisible by 7 the label moves on by one of ten.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", label.cast("long").alias("label"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return hard_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each one's place and checksum."""
     target = run_dir(spark, "token_files")
