@@ -16,6 +16,7 @@ from cohortcast.llm.hard_negatives import hard_negatives
 from cohortcast.llm.language import identify_languages, train_languages
 from cohortcast.llm.packing import pack
 from cohortcast.llm.passages import repeated_passages
+from cohortcast.llm.phrases import collocations
 from cohortcast.llm.quality import learn_rules, text_statistics, verdict, with_features
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.token_files import read_token_files, write_token_files
@@ -39,6 +40,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts most often stand together, over all documents."""
+    return collocations(_table(spark, folder, "documents"))
+
+
 def fewest_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in as few windows of 2048 tokens as possible, with a checksum of each piece's ids."""
     pieces = pack_vectors(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
