@@ -84,6 +84,8 @@ class CountAutomaton(NamedTuple):
             place = (np.arange(len(rows)) - np.repeat(starts, lengths)).astype(np.uint64)
             arc = mix(mix(words + weights.astype(np.uint64) * _STEP) + targets.astype(np.uint64) + place * _STEP)
             _, kept, state = np.unique(np.add.reduceat(arc, starts), return_index=True, return_inverse=True)
+            order = np.argsort(kept)  # numbers that rise along the arcs take little space when compressed
+            kept, state = kept[order], np.argsort(order)[state]
             lengths = lengths[kept]
             taken = _spans(starts[kept], lengths)
             arcs.append((words[taken], weights[taken], targets[taken]))
@@ -128,20 +130,27 @@ class CountAutomaton(NamedTuple):
         return counts
 
     def to_bytes(self) -> bytes:
+        """The automaton as bytes that compress well."""
         sizes = np.array([len(self.words), len(self.states)], np.int64)
-        return b"".join(x.tobytes() for x in (sizes, self.words, self.counts, self.states, self.targets))
+        steps = (np.diff(self.states, prepend=0).astype(np.int32), np.diff(self.targets, prepend=np.int32(0)))
+        return b"".join(x.tobytes() for x in (sizes, self.words, self.counts, *steps))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CountAutomaton:
         arcs, states = np.frombuffer(data, np.int64, 2).tolist()
+        steps = np.frombuffer(data, np.int32, states + arcs, 16 + 16 * arcs)
         return cls(np.frombuffer(data, np.uint64, arcs, 16), np.frombuffer(data, np.int64, arcs, 16 + 8 * arcs),
-                   np.frombuffer(data, np.int32, arcs, 16 + 16 * arcs + 8 * states), np.frombuffer(data, np.int64, states, 16 + 16 * arcs))
+                   np.cumsum(steps[states:], dtype=np.int32), np.cumsum(steps[:states], dtype=np.int64))
 
 
 def _ranges(phrases: np.ndarray, count: int) -> np.ndarray:
-    """The range of each phrase, by a hash of its first two words; single words have their own."""
-    prefix = mix(mix(phrases[:, 0]) + phrases[:, 1])
-    return ((prefix >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+    """The range of each phrase, by a hash of its first word.
+
+    The phrases that go on after a first word are spread over a sixteenth of all ranges by their second
+    word, so that the most frequent words don't fill a range by themselves.
+    """
+    spread = np.where(phrases[:, 1] == 0, 0, mix(phrases[:, 1]) % np.uint64(1 + count // 16))
+    return ((mix(phrases[:, 0]) + spread.astype(np.uint64)) % np.uint64(count)).astype(np.int64)
 
 
 def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[str], list[str]]:
@@ -193,7 +202,7 @@ def _parts(phrases: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
             [np.stack(x, axis=1) for x in ((b, c, none), (c, none, none))])
 
 
-def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50, best: int = 2000, range_bytes: int = 8 << 20) -> DataFrame:
+def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50, best: int = 2000, range_bytes: int = 4 << 20) -> DataFrame:
     """The phrases of two and three words whose parts most often stand together, for each language.
 
     ``documents`` needs ``text`` and ``lang`` (null: ``und``); other columns are ignored. A-Z is lower-cased. Sentence marks
@@ -213,7 +222,7 @@ def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50,
     ranges = max(1, -(-size // range_bytes))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=range_bytes):
             phrases, counts, spelled, langs = _counted(batch)
             at = _ranges(phrases, ranges)
             alone = phrases[:, 1] == 0

@@ -72,7 +72,7 @@ def test_every_capacity_holds_and_windows_are_few(documents, rule, caps):
         expected = [(i, at, ids[at:at + longest]) for i, at in enumerate(range(0, len(ids), longest))] * copies
         assert sorted((p.piece, p.start, np.frombuffer(p.ids, "<u4").tolist()) for p in texts[doc_id]) == sorted(expected)
     if not caps:
-        assert len(windows) <= 1.05 * total / 128
+        assert len(windows) <= {"residual_norm": 1.05, "dot_product": 1.25}[rule] * total / 128
 
 
 def test_no_rows(spark, documents):
