@@ -143,47 +143,59 @@ class CountAutomaton(NamedTuple):
                    np.cumsum(steps[states:], dtype=np.int32), np.cumsum(steps[:states], dtype=np.int64))
 
 
-def _ranges(phrases: np.ndarray, count: int) -> np.ndarray:
-    """The range of each phrase, by a hash of its first word.
+def _ranges(numbers: np.ndarray, phrases: np.ndarray, count: int) -> np.ndarray:
+    """The range of each phrase, a column of places in ``numbers``, by a hash of its first word.
 
     The phrases that go on after a first word are spread over a sixteenth of all ranges by their second
     word, so that the most frequent words don't fill a range by themselves.
     """
-    spread = np.where(phrases[:, 1] == 0, 0, mix(phrases[:, 1]) % np.uint64(1 + count // 16))
-    return ((mix(phrases[:, 0]) + spread.astype(np.uint64)) % np.uint64(count)).astype(np.int64)
+    base = (mix(numbers) % np.uint64(count)).astype(np.int32)
+    spread = np.where(numbers == 0, 0, mix(numbers + _STEP) % np.uint64(1 + count // 16)).astype(np.int32)
+    return (base[phrases[0]] + spread[phrases[1]]) % count
 
 
-def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[str], list[str]]:
-    """All phrases of a batch with their counts, and each distinct word with its language, in the same order."""
+def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], list[str]]:
+    """All phrases of a batch with their counts.
+
+    A phrase is a column of places in the first result, which holds zero and then the ascending word
+    numbers. The last two are those words and their languages.
+    """
     words = split_words(batch["text"], _WORDS, lower=True)
     langs = batch["lang"].fill_null("und").dictionary_encode()
     names = langs.dictionary.to_pylist()
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(words.rows))
+    rows = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(words.rows))
     lang = langs.indices.to_numpy()[rows]
     numbers = mix(words.hashes + mix(hash_words(names) + _STEP)[lang]) if len(rows) else words.hashes
-    known, first, rank = np.unique(numbers, return_index=True, return_inverse=True)
     breaks = np.cumsum(_BREAKS[words.bytes], dtype=np.int32)[words.starts] if len(rows) else rows
     joined = (rows[1:] == rows[:-1]) & (breaks[1:] == breaks[:-1])
-    runs = [np.ones(len(rank), bool), joined, joined[1:] & joined[:-1]]
+    known, first, place = np.unique(numbers, return_index=True, return_inverse=True)
+    raw = words.bytes.tobytes()
+    spelled = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+    langs = [names[i] for i in lang[first]]
+    place = (place + 1).astype(np.int32)
+    del words, rows, lang, numbers, breaks, raw
+
+    runs = [np.ones(len(place), bool), joined, joined[1:] & joined[:-1]]
     bits = len(known).bit_length()
     if LONGEST * bits <= 64:  # a phrase is one number
         packed = []
         for length, run in enumerate(runs, 1):
             total = np.zeros(run.sum(), np.uint64)
             for i in range(length):
-                total |= (rank[i:len(run) + i][run] + 1).astype(np.uint64) << np.uint64(bits * (LONGEST - 1 - i))
+                total |= place[i:len(run) + i][run].astype(np.uint64) << np.uint64(bits * (LONGEST - 1 - i))
             packed.append(total)
-        distinct, counts = np.unique(np.concatenate(packed), return_counts=True)
-        table = np.concatenate([np.zeros(1, np.uint64), known])
+        packed = np.concatenate(packed)
+        packed.sort()
+        starts = _runs(packed[:, None])
+        counts, packed = np.diff(starts, append=len(packed)), packed[starts]
         mask = np.uint64((1 << bits) - 1)
-        phrases = np.stack([table[distinct >> np.uint64(bits * (LONGEST - 1 - i)) & mask] for i in range(LONGEST)], axis=1)
+        phrases = np.stack([(packed >> np.uint64(bits * (LONGEST - 1 - i)) & mask).astype(np.int32) for i in range(LONGEST)])
     else:
-        parts = [np.stack([numbers[i:len(run) + i][run] if i < length else np.zeros(run.sum(), np.uint64) for i in range(LONGEST)], axis=1)
+        parts = [np.stack([place[i:len(run) + i][run] if i < length else np.zeros(run.sum(), np.int32) for i in range(LONGEST)], axis=1)
                  for length, run in enumerate(runs, 1)]
         phrases, counts = summed(np.concatenate(parts), np.ones(sum(map(len, parts)), np.int64))
-    raw = words.bytes.tobytes()
-    spelled = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    return phrases, counts, spelled, [names[i] for i in lang[first]]
+        phrases = phrases.T
+    return np.concatenate([np.zeros(1, np.uint64), known]), phrases, counts, spelled, langs
 
 
 def _automata(table: pa.Table, column: str = "automaton") -> Iterator[CountAutomaton]:
@@ -223,9 +235,10 @@ def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=range_bytes):
-            phrases, counts, spelled, langs = _counted(batch)
-            at = _ranges(phrases, ranges)
-            alone = phrases[:, 1] == 0
+            pa.default_memory_pool().release_unused()
+            numbers, phrases, counts, spelled, langs = _counted(batch)
+            at = _ranges(numbers, phrases, ranges)
+            alone = phrases[1] == 0
             spelled, langs, own = np.array(spelled, object), np.array(langs, object), at[alone]
             order = np.argsort(at, kind="stable")
             limits = np.searchsorted(at[order], np.arange(ranges + 1))
@@ -233,7 +246,7 @@ def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50,
             words = np.argsort(own, kind="stable")
             starts = np.searchsorted(own[words], np.arange(ranges + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in rows], pa.int64()), pa.array([CountAutomaton.build(phrases[x], counts[x]).to_bytes() for _, x in rows], pa.binary()),
+                [pa.array([i for i, _ in rows], pa.int64()), pa.array([CountAutomaton.build(numbers[phrases[:, x].T], counts[x]).to_bytes() for _, x in rows], pa.binary()),
                  *(pa.array([column[words[starts[i]:starts[i + 1]]] for i, _ in rows], pa.list_(pa.string())) for column in (spelled, langs))],
                 ["range", "automaton", "words", "langs"])
 
@@ -266,10 +279,10 @@ def collocations(documents: DataFrame, least: int = 10, cover_percent: int = 50,
                 order = np.lexsort((-longer, *wanted.T[::-1]))
                 order = order[_runs(wanted[order])]
                 wanted, longer = wanted[order], longer[order]
-                at = _ranges(wanted, ranges)
+                at = _ranges(wanted.reshape(-1), np.arange(wanted.size).reshape(-1, LONGEST).T, ranges)
                 targets = np.unique(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(targets), pa.array(np.full(len(targets), source)), *(pa.array([x[at == t].tobytes() for t in targets], pa.binary()) for x in (wanted, longer))],
+                    [pa.array(targets, pa.int64()), pa.array(np.full(len(targets), source)), *(pa.array([x[at == t].tobytes() for t in targets], pa.binary()) for x in (wanted, longer))],
                     ["range", "source", "parts", "longer"])
 
     def answered(found: pa.Table, requests: pa.Table) -> pa.Table:
