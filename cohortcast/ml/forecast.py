@@ -80,7 +80,7 @@ def group_mean_hybrid(fit: DataFrame, future: DataFrame, train_end: dt.date) ->
             .select("sku_category", "date", "day_of_week", "fitted", _split(train_end).alias("split"))
             .unionByName(fut.select("sku_category", "date", "day_of_week", "fitted",
                                     _split(train_end, True).alias("split"))))
-    out = rows.join(F.broadcast(means), ["sku_category", "day_of_week"], "left")
+    out = rows.join(means, ["sku_category", "day_of_week"], "left")
     return out.select("sku_category", "date", "split", F.col("fitted").alias("trend_part"),
                       F.coalesce(F.col("_r"), F.lit(0.0)).alias("residual_part"),
                       (F.col("fitted") + F.coalesce(F.col("_r"), F.lit(0.0))).alias("forecast"))

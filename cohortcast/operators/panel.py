@@ -20,7 +20,6 @@ SERIES_DAY = ["sku_category", "date"]
 CALENDAR_COLUMNS = ["month", "day_of_month", "day_of_year", "week_of_month", "week_of_year",
                     "day_of_week", "is_wknd", "quarter", "season"]
 CATEGORY_CODES = list(range(1, 17))
-# Size bounds of dimension-like tables before they are broadcast.
 
 
 def zero_selling_pairs(sales: DataFrame) -> DataFrame:
@@ -131,23 +130,22 @@ def date_spine(dates: DataFrame, offset: int | Column = 0) -> DataFrame:
 def training_design(panel: DataFrame, tiers: DataFrame) -> DataFrame:
     """Target, shared trend index, promotions, calendar and the category's tier."""
     spine = date_spine(panel)
-    tier = F.broadcast(tiers.select("sku_category", "sale_amount"))
+    tier = tiers.select("sku_category", "sale_amount")
     return (panel.join(spine, "date").join(tier, "sku_category", "left")
             .select("sku_category", "date", "sales", "trend", "onpromotion",
                     *calendar_columns(F.col("date")), F.col("sale_amount").cast("int")))
 
 
-def future_design(future_kept: DataFrame, train_design: DataFrame, tiers: DataFrame,
+def future_design(future_kept: DataFrame, train_dates: int, tiers: DataFrame,
                   restart_trend: bool = False) -> DataFrame:
     """The training features for forecast dates.
 
-    The trend continues after the last training index (``restart_trend`` makes it
+    The trend continues after ``train_dates``, the last training index (``restart_trend`` makes it
     start again at 1 instead); tiers come from training, null for new categories.
     """
-    n_train = 0 if restart_trend else train_design.select("date").distinct().count()
     rows = future_kept.groupBy(*SERIES_DAY).agg(F.avg(F.col("onpromotion").cast("double")).alias("onpromotion"))
-    spine = date_spine(future_kept, n_train)
-    tier = F.broadcast(tiers.select("sku_category", "sale_amount"))
+    spine = date_spine(future_kept, 0 if restart_trend else train_dates)
+    tier = tiers.select("sku_category", "sale_amount")
     return (rows.join(spine, "date").join(tier, "sku_category", "left")
             .select("sku_category", "date", "trend", "onpromotion",
                     *calendar_columns(F.col("date")), F.col("sale_amount").cast("int")))
@@ -174,7 +172,7 @@ def store_codes(sales: DataFrame, stores: DataFrame) -> DataFrame:
         vocab = (present.groupBy(attr).agg(F.min("store_id").alias("_first"))
                  .select(attr, (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")
                          .alias(f"{attr}_code")))
-        coded = coded.join(F.broadcast(vocab), attr, "left")
+        coded = coded.join(vocab, attr, "left")
     return coded.select("store_id", "geo_code", "province_code", "type_code",
                         F.col("group").cast("int").alias("group"))
 

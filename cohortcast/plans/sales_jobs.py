@@ -9,15 +9,20 @@ inside the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml import forecast as FC
+from ..ml import trends as TR
+from ..ml.forecaster import CategoryForecaster, StoreForecaster
 from ..operators import forecast_metrics as M
 from ..operators import panel as PN
 from ..operators import seasonality as SE
-from ..session import run_dir
+from ..session import cut_lineage, run_dir
 from ..sources.sales import ingest_sales
 from ..tables import read_table
 
@@ -61,7 +66,8 @@ def _design(spark, data_dir):
 
 
 def _future_design(spark, data_dir):
-    return PN.future_design(_kept_future(spark, data_dir), _design(spark, data_dir), _tiers(spark, data_dir))
+    train_dates = _kept(spark, data_dir).select("date").distinct().count()
+    return PN.future_design(_kept_future(spark, data_dir), train_dates, _tiers(spark, data_dir))
 
 
 def _trend_fit(spark, data_dir):
@@ -175,6 +181,65 @@ def store_hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id", "sku_category", "date", "split", "forecast")
 
 
+def promotion_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store forecasts of the coming days with the planned promotions and with none, from one saved forecaster."""
+    path = f"{run_dir(spark, 'promotion_what_if')}/forecaster"
+    StoreForecaster.fit(_sales(spark, data_dir), _stores(spark, data_dir), TRAIN_END).save(path)
+    forecaster = StoreForecaster.load(spark, path)
+    rows = _kept_future(spark, data_dir)
+    planned = forecaster.forecast(rows).withColumnRenamed("forecast", "forecast_planned")
+    none = forecaster.forecast(rows.withColumn("onpromotion", F.lit(0))).withColumnRenamed("forecast", "forecast_none")
+    key = ["store_id", "sku_category", "date"]
+    return (rows.join(planned, key, "left").join(none, key, "left")
+            .select("row_id", "date", "store_id", "sku_category", "onpromotion", "forecast_planned", "forecast_none",
+                    (F.col("forecast_planned") - F.col("forecast_none")).alias("uplift")))
+
+
+def store_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the store forecast and of the category forecast on each store's own later sales."""
+    forecaster = StoreForecaster.fit(_sales(spark, data_dir), _stores(spark, data_dir), TRAIN_END)
+    later = _kept(spark, data_dir).where(F.col("date") > F.lit(TRAIN_END))
+    by_category = forecaster.category.forecast_history().select("sku_category", "date", F.col("forecast").alias("category"))
+    by_store = forecaster.forecast(later, by_category.withColumnRenamed("category", "forecast")).withColumnRenamed("forecast", "store")
+    pairs = (later.where("sales is not null").join(by_store, ["store_id", "sku_category", "date"]).join(by_category, ["sku_category", "date"])
+             .where("store is not null and category is not null").withColumnRenamed("sales", "actual")
+             .unpivot(["store_id", "sku_category", "actual"], ["store", "category"], "model", "predicted"))
+    return M.forecast_metrics(cut_lineage(pairs), ["store_id", "sku_category", "model"])
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, windows: int = 6, days: int = 16) -> DataFrame:
+    """Errors of the category forecaster and of last week's sales on past windows as long as the real forecast.
+
+    Each window's forecaster learns from the sales up to its origin alone. The fits run side by side.
+    """
+    sales = _sales(spark, data_dir)
+
+    def scored(k: int) -> DataFrame:
+        origin = BACKTEST_END - dt.timedelta(days=days * k)
+        history = sales.where(F.col("date") <= F.lit(origin))
+        window = sales.where((F.col("date") > F.lit(origin)) & (F.col("date") <= F.lit(origin + dt.timedelta(days=days))))
+        window = PN.drop_zero_selling_future(window, PN.zero_selling_pairs(history))
+        forecaster = CategoryForecaster.fit(history, origin)
+        actual = window.groupBy("sku_category", "date").agg(F.avg("sales").alias("actual"))
+        weeks_back = F.ceil(F.datediff("date", F.lit(origin)) / 7) * 7
+        naive = forecaster.panel.select("sku_category", F.col("date").alias("day"), F.col("sales").alias("naive"))
+        pairs = (actual.join(forecaster.forecast(window).select("sku_category", "date", "forecast"), ["sku_category", "date"])
+                 .withColumn("day", F.date_sub("date", weeks_back.cast("int"))).join(naive, ["sku_category", "day"])
+                 .where("actual is not null and naive is not null and forecast is not null"))
+        error = F.col("actual") - F.col("forecast")
+        return cut_lineage(pairs.groupBy(F.lit(origin).alias("origin"), "sku_category").agg(
+            F.count("*").alias("n_pairs"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+            F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae")))
+
+    with ThreadPoolExecutor(windows) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(scored), range(1, windows + 1)))
+
+
+def trend_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of straight and curved sales trends per category, and which one forecasts later months best."""
+    return TR.compare_trend_orders(_design(spark, data_dir), TRAIN_END)
+
+
 def _trend_pairs(spark, data_dir):
     fit = _trend_fit(spark, data_dir)
     return fit.where((F.col("date") >= F.lit(VAL_START)) & (F.col("date") <= F.lit(BACKTEST_END))

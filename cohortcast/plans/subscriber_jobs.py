@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort as C
 from ..operators import evaluation as E
+from ..operators import growth as G
 from ..operators import profiling as P
 from ..operators import splits as S
 from ..operators import user_features as U
-from ..session import input_fingerprint, reuse_or_build, run_dir
+from ..operators.quantiles import exact_quantiles
+from ..session import cut_lineage, input_fingerprint, reuse_or_build, run_dir
 from ..sources.events import ingest_events
 from ..tables import read_table, table_path
 
@@ -240,3 +242,33 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     train = stratified_split(spark, data_dir).where(F.col("split") == "train")
     return S.stratified_folds(train.select(U.USER, "subscriber")) \
         .select(U.USER, "subscriber", "repeat", "fold")
+
+
+def install_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new users who subscribe within 1 to 90 days of install."""
+    return G.install_cohort_conversion(_events(spark, data_dir))
+
+
+def install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new users who use the app in each of the first 13 weeks."""
+    return G.install_cohort_retention(_events(spark, data_dir))
+
+
+def first_day_action_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much likelier users of each first-day action are to subscribe later."""
+    return G.action_lift(_cohort(spark, data_dir))
+
+
+def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and quartiles of every user feature per install month."""
+    months = _cohort(spark, data_dir).groupBy("id_for_vendor").agg(
+        F.trunc(F.min_by("install_date", "row_seq"), "month").alias("install_month"))
+    features = feature_snapshot(spark, data_dir)
+    names = [c for c in features.columns if c not in ("id_for_vendor", "subscriber")]
+    long = cut_lineage(features.join(months, "id_for_vendor").select(
+        "install_month", F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names)))))
+    key = ["feature", "install_month"]
+    means = long.groupBy(*key).agg(F.count("*").alias("users"), F.avg("value").alias("mean"))
+    quartiles = exact_quantiles(long, key, "value", [0.25, 0.5, 0.75], materialize=False).select(
+        *key, F.col("q_0").alias("q25"), F.col("q_1").alias("q50"), F.col("q_2").alias("q75"))
+    return means.join(quartiles, key, "left").select(*key, "users", "mean", "q25", "q50", "q75")

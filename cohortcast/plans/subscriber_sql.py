@@ -409,3 +409,57 @@ SELECT p.row_seq, p.id_for_vendor, p.ts AS device_timestamp, p.inst AS install_d
 FROM parsed p JOIN usage_events u USING (row_seq)
 WHERE p.ts IS NOT NULL AND p.inst IS NOT NULL AND (u.subscription_date IS NULL OR p.sub IS NOT NULL)
 """
+
+_INSTALLS_CTE = f"""
+seen AS (SELECT max({_parse('device_timestamp')}) AS last_seen FROM usage_events),
+installs AS (
+  SELECT *, date_trunc('month', install)::DATE AS install_month
+  FROM (SELECT id_for_vendor, min({_parse('install_date')}) AS install, min({_parse('subscription_date')}) AS subscription
+        FROM usage_events GROUP BY 1)
+  WHERE install IS NOT NULL
+)"""
+
+INSTALL_COHORT_CONVERSION_SQL = f"""
+WITH {_INSTALLS_CTE}
+SELECT install_month, days, count(*) AS users,
+       count(*) FILTER (date_diff('second', install, subscription) <= days * 86400) AS subscribers,
+       count(*) FILTER (date_diff('second', install, subscription) <= days * 86400) / count(*) AS share,
+       max(install) + days * INTERVAL 24 HOUR <= (SELECT last_seen FROM seen) AS complete
+FROM installs, (SELECT unnest([1, 7, 14, 30, 60, 90])::INTEGER AS days) GROUP BY 1, 2
+"""
+
+INSTALL_COHORT_RETENTION_SQL = f"""
+WITH {_INSTALLS_CTE},
+active AS (
+  SELECT DISTINCT id_for_vendor, floor(date_diff('second', install, {_parse('device_timestamp')}) / 604800)::INTEGER AS week
+  FROM usage_events JOIN installs USING (id_for_vendor)
+)
+SELECT install_month, w.week, count(*) AS users, count(a.week) AS active, count(a.week) / count(*) AS share,
+       max(install) + (w.week + 1) * INTERVAL 168 HOUR <= (SELECT last_seen FROM seen) AS complete
+FROM installs i CROSS JOIN (SELECT unnest(range(13))::INTEGER AS week) w
+LEFT JOIN active a ON a.id_for_vendor = i.id_for_vendor AND a.week = w.week GROUP BY 1, 2
+"""
+
+FIRST_DAY_ACTION_LIFT_SQL = f"""
+WITH {PARSED_EVENTS_CTE},
+labels AS (SELECT id_for_vendor, arg_min(subscriber, row_seq) AS label FROM cohort GROUP BY 1),
+taken AS (
+  SELECT DISTINCT id_for_vendor, trim(lower(feature_name), E' \\t\\r\\n') AS action FROM cohort
+  WHERE trim(lower(feature_name), E' \\t\\r\\n') <> ''
+)
+SELECT action, count(*) AS users, count(*) FILTER (label = 1) AS subscribers,
+       count(*) FILTER (label = 1) / count(*) AS subscription_rate,
+       count(*) FILTER (label = 1) / count(*) / nullif((SELECT count(*) FILTER (label = 1) / count(*) FROM labels), 0) AS lift
+FROM taken JOIN labels USING (id_for_vendor) GROUP BY 1
+"""
+
+SUBSCRIBER_FEATURE_DRIFT_SQL = f"""
+WITH {FEATURES_CTE},
+months AS (SELECT id_for_vendor, date_trunc('month', arg_min(install_date, row_seq))::DATE AS install_month FROM cohort GROUP BY 1),
+long AS (
+  {" UNION ALL ".join(f"SELECT id_for_vendor, '{c}' AS feature, {c}::DOUBLE AS value FROM features" for c in _FEATURE_NAMES)}
+)
+SELECT feature, install_month, count(*) AS users, avg(value) AS mean, quantile_cont(value, 0.25) AS q25,
+       quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75
+FROM long JOIN months USING (id_for_vendor) GROUP BY 1, 2
+"""

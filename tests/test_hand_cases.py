@@ -159,7 +159,7 @@ def test_trend_continues_into_future(spark):
     design = PN.training_design(panel, tiers)
     fut_rows = spark.createDataFrame([(1, days[10], 1, 0)],
                                      "sku_category int, date date, store_id long, onpromotion int")
-    fut = PN.future_design(fut_rows, design, tiers)
+    fut = PN.future_design(fut_rows, design.select("date").distinct().count(), tiers)
     coefs = FC.fit_trend(design, days[9])
     f = FC.apply_trend(fut, coefs).first()
     assert f.trend == 11 and f.fitted == pytest.approx(35.0)

@@ -18,7 +18,8 @@ SUBSCRIBER = [
     "event_ingest", "label_attrition", "user_label_counts", "class_populations", "class_ratio",
     "no_skill_metrics", "outlier_rules", "rows_with_nulls", "user_events_lookup",
     "describe_by_class", "feature_correlation", "box_stats", "feature_histogram",
-    "conversion_lag_summary",
+    "conversion_lag_summary", "install_cohort_conversion", "install_cohort_retention",
+    "first_day_action_lift", "subscriber_feature_drift",
 ]
 SALES = [
     "sales_ingest", "zero_selling_pairs", "drop_zero_selling", "drop_zero_selling_future",

@@ -122,7 +122,7 @@ def test_shapley_values_add_up(spark):
     model = LogisticRegression(featuresCol="f", labelCol="label").fit(feats)
     rows = df.limit(20)
     shap = EX.shapley_values(rows, "id", ["a", "b", "c"], df, EX.model_output(model, 0.5),
-                             max_background=30, n_orders=6).toPandas()
+                             error=0.274).toPandas()  # 30 draws
     prob = model.copy()
     out = EX.model_output(prob, 0.5)
     fx = out(VectorAssembler(inputCols=["a", "b", "c"], outputCol="_features").transform(rows)) \
