@@ -75,13 +75,15 @@ def _layout_turns(layout: Layout) -> Column:
 def canonical_turns(records: DataFrame, key: str, order: str | None = None, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """One row ``(conv_id, turn, role, text)`` per turn of records in any known layout.
 
-    The fingerprint of the columns besides ``key`` and ``order`` selects the mapping; an unknown one raises a
-    ``ValueError`` that names the fields. ``order`` is the column that numbers rows where each holds
+    The fingerprint of the columns besides ``key`` and ``order`` selects the mapping. Where it is unknown, columns that
+    belong to no layout are ignored, and the layout with the most fields is taken; without any, a
+    ``ValueError`` names the fields. ``order`` is the column that numbers rows where each holds
     one turn. A record without messages has no turns; null texts stay null.
     """
     schema = T.StructType([field for field in records.schema if field.name not in (key, order)])
-    known = {layout_fingerprint(layout.fields): layout for layout in layouts}
-    layout = known.get(layout_fingerprint(field_paths(schema)))
+    paths, known = field_paths(schema), {layout_fingerprint(layout.fields): layout for layout in layouts}
+    parts = [paths, *([p for p in paths if p in x.fields] for x in sorted(layouts, key=lambda x: -len(x.fields)))]
+    layout = next((known[mark] for mark in map(layout_fingerprint, parts) if mark in known), None)
     if layout is None:
         raise ValueError(f"no layout for the fields {sorted(field_paths(schema))}")
     at = F.col(order).cast("long") if order else F.lit(0).cast("long")
@@ -91,7 +93,7 @@ def canonical_turns(records: DataFrame, key: str, order: str | None = None, layo
 
 # Control strings of the template. Each that occurs inside a text, with any backslashes before it, gets one
 # more; a line break parts texts from the template's own control strings.
-_CONTROL = r"(\\*(?:### [^\n:]*:|</turn>))"
+_CONTROL = r"(\\*(?:### (?=[^\n:]*:)|</turn>))"
 HEAD, END = "### ", "\n</turn>\n"
 
 

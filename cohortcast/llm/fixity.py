@@ -28,14 +28,15 @@ def warc_records(pages: DataFrame, pages_per_archive: int = 500) -> DataFrame:
 
 
 def hash_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT, levels: int = LEVELS) -> DataFrame:
-    """Hash tree of every archive: ``archive``, ``level``, ``place``, ``length``, ``hash``.
+    """Hash tree of every archive: ``archive``, ``level``, ``place``, ``length``, ``hash``, ``record_id``.
 
-    Level 0 holds the records, placed by offset. Level 1 hashes the records that start in each range of
+    Level 0 holds the records, placed by offset, with the ids in their headers. Level 1 hashes the records that start in each range of
     ``range_bytes``, in order and with their offsets; each further level hashes ``fanout`` neighbouring
     ranges, so a node's size is bounded. The last level holds the archives' roots, one for each
     ``range_bytes * fanout ** (levels - 1)`` bytes.
     """
-    level = stored(records.select("archive", F.lit(0).alias("level"), F.col("offset").alias("place"), "length", F.sha2("record", 256).alias("hash")),
+    level = stored(records.select("archive", F.lit(0).alias("level"), F.col("offset").alias("place"), "length", F.sha2("record", 256).alias("hash"),
+                                  F.regexp_extract(F.substring("record", 1, 1000).cast("string"), "WARC-Record-ID: <([^>]*)>", 1).alias("record_id")),
                    "hash_tree")
     tree = level
     for number in range(1, levels + 1):
@@ -43,7 +44,7 @@ def hash_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int =
         level = (level.groupBy("archive", F.floor(F.col("place") / (range_bytes if number == 1 else fanout)).alias("place"))
                  .agg(F.sum("length").alias("length"), F.sha2(F.concat_ws("\n", F.transform(F.array_sort(F.collect_list(
                      F.struct("place", child.alias("line")))), lambda x: x["line"])), 256).alias("hash"))
-                 .select("archive", F.lit(number).alias("level"), "place", "length", "hash"))
+                 .select("archive", F.lit(number).alias("level"), "place", "length", "hash", F.lit(None).cast("string").alias("record_id")))
         tree = tree.union(level)
     return stored(tree, "hash_tree")
 
@@ -51,21 +52,31 @@ def hash_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int =
 def differing_records(tree: DataFrame, replica: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT, levels: int = LEVELS) -> DataFrame:
     """Records that differ between two replicas' hash trees.
 
-    Roots are compared first, and below them only the branches whose hashes differ. Returns
-    ``archive``, ``offset``, ``length`` and ``problem``: ``changed``, ``missing`` (not in the replica) or ``added``
-    (only there). Equal or empty replicas give no rows.
+    Roots are compared first, and below them only the branches whose hashes differ. There, records with equal hashes
+    are matched wherever they lie, as a lost record moves all behind it up; the rest are matched by their
+    ids. Returns ``archive``, ``offset`` (in the replica if it is only there), ``length`` and ``problem``: ``changed``, ``missing``
+    (not in the replica) or ``added`` (only there). Of repeated records, as many match as both sides have. Equal or empty
+    replicas give no rows.
     """
     suspects = None
-    for level in range(levels, -1, -1):
+    for level in range(levels, 0, -1):
         sides = []
         for side, name in ((tree, "hash"), (replica, "other_hash")):
-            nodes = side.where(F.col("level") == level).select("archive", "place", F.col("length").alias(f"{name}_length"), F.col("hash").alias(name))
+            nodes = side.where(F.col("level") == level).select("archive", "place", F.col("hash").alias(name))
             if suspects is not None:
-                parent = F.floor(F.col("place") / (range_bytes if level == 0 else fanout))
-                nodes = nodes.withColumn("parent", parent).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
+                nodes = nodes.withColumn("parent", F.floor(F.col("place") / fanout)).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
             sides.append(nodes)
         found = sides[0].join(sides[1], ["archive", "place"], "full").where(~F.col("hash").eqNullSafe(F.col("other_hash")))
-        found = stored(found, "fixity")
-        suspects = found.select("archive", F.col("place").alias("parent"))
-    problem = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("changed")
-    return found.select("archive", F.col("place").alias("offset"), F.coalesce("hash_length", "other_hash_length").alias("length"), problem.alias("problem"))
+        suspects = stored(found.select("archive", F.col("place").alias("parent")), "fixity")
+
+    def numbered(records: DataFrame, by: str) -> DataFrame:
+        return records.withColumn("number", F.row_number().over(Window.partitionBy("archive", by).orderBy("place")))
+
+    ours, theirs = (numbered(side.where("level = 0").withColumn("parent", F.floor(F.col("place") / range_bytes))
+                             .join(suspects, ["archive", "parent"], "left_semi"), "hash") for side in (tree, replica))
+    same = ["archive", "hash", "number"]
+    left, right = (numbered(stored(a.join(b.select(*same), same, "left_anti").select("archive", "place", "length", "record_id"), "fixity"), "record_id")
+                   for a, b in ((ours, theirs), (theirs, ours)))
+    both = left.alias("a").join(right.alias("b"), ["archive", "record_id", "number"], "full")
+    problem = F.when(F.col("b.place").isNull(), "missing").when(F.col("a.place").isNull(), "added").otherwise("changed")
+    return both.select("archive", F.coalesce("a.place", "b.place").alias("offset"), F.coalesce("a.length", "b.length").alias("length"), problem.alias("problem"))

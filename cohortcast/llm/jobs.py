@@ -20,7 +20,7 @@ from cohortcast.llm.phrases import collocations
 from cohortcast.llm.quality import learn_rules, text_statistics, verdict, with_features
 from cohortcast.llm.simhash import near_duplicates
 from cohortcast.llm.token_files import read_token_files, write_token_files
-from cohortcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from cohortcast.llm.toxicity import ToxicityModel, labelled_sample, score_toxicity, train_toxicity
 from cohortcast.llm.vector_packing import pack_vectors
 from cohortcast.session import run_dir
 from cohortcast.tables import table_path
@@ -91,8 +91,8 @@ def _fold(folds: int) -> Column:
 
 def learned_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
     """The classifier, learned from labelled documents outside the held-out third."""
-    labels = _table(spark, folder, "labels").where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
-    return train_toxicity(_table(spark, folder, "documents").select("doc_id", "text").where(_fold(3) != 1).join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return train_toxicity(labelled_sample(_table(spark, folder, "documents"), labels))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

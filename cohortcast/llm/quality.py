@@ -100,7 +100,7 @@ def _best_condition(cells: DataFrame, cuts: dict[str, list[float]]) -> tuple[Con
     return equal[len(equal) // 2][1:]
 
 
-def learn_rules(examples: DataFrame, features: tuple[str, ...] = FEATURES, rules: int = 8, conditions: int = 3, thresholds: int = 24,
+def learn_rules(examples: DataFrame, features: tuple[str, ...] = FEATURES, conditions: int = 3, thresholds: int = 24,
                 precision: float = 0.9, support: int = 5) -> list[list[Condition]]:
     """Learn which threshold conjunctions mark bad texts, by sequential covering.
 
@@ -122,7 +122,7 @@ def learn_rules(examples: DataFrame, features: tuple[str, ...] = FEATURES, rules
              .groupBy(*features, "bad", "prune").agg(F.count("*").alias("n"))).persist()
     learned: list[list[Condition]] = []
     left = cells
-    while len(learned) < rules:
+    while True:
         rule: list[Condition] = []
         while len(rule) < conditions:
             best, good = _best_condition(left.where(~F.col("prune")).where(_all(rule)), cuts)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.components import stored
 from cohortcast.llm.words import ALPHANUMERIC, hash_words, slices, span_hashes, split_words
 
 # Words that name a group of people without judging it; the last word of each row names no group.
@@ -24,6 +25,12 @@ IDENTITY_TERMS = (
 STEMS = (4, 6)
 
 
+def _inflected(group: tuple[str, ...]) -> tuple[str, ...]:
+    """The other number of each word of a row."""
+    other = {"women": "woman", "men": "man", "people": "person"}
+    return tuple(other.get(word, word[:-1] if word.endswith("s") else word + "s") for word in group)
+
+
 class ToxicityModel(NamedTuple):
     """Ascending word hashes with their weights, and the log-odds of a text without any of them."""
 
@@ -85,7 +92,8 @@ def _swap_penalty(words: np.ndarray, chosen: np.ndarray, identity_terms: tuple[t
     """The matrix that gives, for any weights, the sum of squared changes of the log-odds under all swaps.
 
     ``words`` are the numbers of the examples' words and stems. A swap takes a term and its stems out of an
-    example and puts in those of another term of its row.
+    example and puts in those of another term of its row. The row's last word names no group: it and its stems
+    are held at no weight at all, so that the swaps draw the terms to it, and not it to the terms.
     """
     penalty = np.zeros((len(chosen) + 1, len(chosen) + 1))
     mentions = np.bincount(words, minlength=len(chosen))
@@ -95,10 +103,22 @@ def _swap_penalty(words: np.ndarray, chosen: np.ndarray, identity_terms: tuple[t
         numbers = np.searchsorted(chosen, np.array(hash_words(list(group)), np.uint64))
         for term in range(len(group) - 1):
             change = has[term] - np.delete(has, term, axis=0)
-            penalty += mentions[numbers[term]] * change.T @ change
+            penalty += (1 + mentions[numbers[term]]) * change.T @ change
+        neutral = np.flatnonzero(has[-1])
+        penalty[neutral, neutral] += 100 * (1 + len(words))
     return penalty
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = 30_000) -> DataFrame:
+    """``text`` and ``label`` of at most ``most`` labelled documents, chosen by a hash of their ids.
+
+    ``labels`` has ``doc_id`` and ``label``. Only the chosen ids, whose number is bounded, are sent to the documents, so no
+    text is moved but those of the sample.
+    """
+    chosen = labels.where("label is not null").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return stored(documents.select("doc_id", "text").join(F.broadcast(stored(chosen, "labels")), "doc_id").select("text", "label"), "labelled")
+
+
 def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, words: int = 512,
                    least: int = 5, most_examples: int = 30_000, swap_penalty: float = 10.0, ridge: float = 0.2) -> ToxicityModel:
     """Fit the classifier to ``examples`` with the columns ``text`` and ``label`` (0 or 1).
@@ -108,10 +128,11 @@ def train_toxicity(examples: DataFrame, identity_terms: tuple[tuple[str, ...], .
     by a hash of the text. In each of these, every identity term is swapped with its stems for the others of
     its row, the neutral one included, and the squared change of the log-odds times ``swap_penalty`` is added to
     the loss. Weights of groups that are only mentioned often in toxic texts so shrink to
-    nothing. Rows without a label are ignored; a null text is empty. Without examples, or with
+    nothing. Singular and plural are swapped alike. Rows without a label are ignored; a null text is empty. Without examples, or with
     one label only, the model knows the label's share alone.
     """
     examples = examples.select("text", F.col("label").cast("long").alias("label")).where("label is not null")
+    identity_terms = (*identity_terms, *map(_inflected, identity_terms))
     terms = [list(hash_words(list(group))) for group in identity_terms]
     chosen = np.unique(np.concatenate([_telling_words(examples, words, least), *(np.array(g, np.uint64) for g in terms)]))
 
