@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_wallclock, seconds_between
@@ -66,6 +66,26 @@ def install_cohort_retention(raw: DataFrame, weeks: int = RETENTION_WEEKS) -> Da
                        _complete(_last_seen(raw), (F.col("week") + 1) * 7 * DAY))
 
 
+def _action() -> F.Column:
+    """An action's name without case and outer white space."""
+    return F.regexp_replace(F.lower("feature_name"), r"^[ \t\r\n]+|[ \t\r\n]+\z", "").alias("action")
+
+
+def action_transitions(cohort: DataFrame) -> DataFrame:
+    """How often each first-day action is followed by each other one, or by the end of its session (the empty action).
+
+    Rows without a named action are skipped. A session's rows are ordered by time, then by ``row_seq``. Sessions are
+    ordered within one window each, which holds a session's first day at most.
+    """
+    session = Window.partitionBy("id_for_vendor", "app_session_id").orderBy("device_timestamp", "row_seq")
+    steps = (cohort.select("id_for_vendor", "app_session_id", "device_timestamp", "row_seq", _action()).where("action != ''")
+             .withColumn("next_action", F.coalesce(F.lead("action").over(session), F.lit(""))))
+    pairs = (steps.groupBy("action", "next_action", "id_for_vendor").agg(F.count("*").alias("n"))
+             .groupBy("action", "next_action").agg(F.sum("n").alias("transitions"), F.count("*").alias("users")))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("action"))
+    return pairs.select("action", "next_action", "transitions", "users", share.alias("share"))
+
+
 def action_lift(cohort: DataFrame) -> DataFrame:
     """For each action of the first day, how much likelier its users are to subscribe than all users.
 
@@ -73,8 +93,7 @@ def action_lift(cohort: DataFrame) -> DataFrame:
     action changes nothing. ``lift`` is null if nobody subscribes.
     """
     labels = cohort.groupBy("id_for_vendor").agg(F.min_by("subscriber", "row_seq").alias("label"))
-    action = F.regexp_replace(F.lower("feature_name"), r"^[ \t\r\n]+|[ \t\r\n]+\z", "").alias("action")
-    taken = cohort.select("id_for_vendor", action).where("action != ''").distinct()
+    taken = cohort.select("id_for_vendor", _action()).where("action != ''").distinct()
     counts = taken.join(labels, "id_for_vendor").groupBy("action").agg(F.count("*").alias("users"), F.count_if(F.col("label") == 1).alias("subscribers"))
     overall = labels.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0]
     rate = F.col("subscribers") / F.col("users")

@@ -183,3 +183,27 @@ def store_feature_panel(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return sales.join(dim, "store_id").select(
         "row_id", "date", "store_id", "sku_category", "sales", "onpromotion",
         "geo_code", "province_code", "type_code", "group")
+
+
+def series_audit(sales: DataFrame) -> DataFrame:
+    """Gaps, repeats and faulty values of every store and category series, and its longest time without sales.
+
+    Days without a row count as days without sales. Rows are reduced to the days that sell before the days of a series
+    are put in order, so a window holds one row per selling day at most.
+    """
+    sells = F.col("sales") > 0
+    days = sales.groupBy(*PAIR, "date").agg(F.count("*").alias("n"), F.count_if(F.col("sales").isNull()).alias("nulls"),
+                                            F.count_if(F.col("sales") < 0).alias("negatives"), F.max(F.coalesce(sells, F.lit(False))).alias("sells"))
+    series = days.groupBy(*PAIR).agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days"), F.sum("n").alias("n"),
+        F.sum("nulls").alias("null_rows"), F.sum("negatives").alias("negative_rows"), F.count_if("sells").alias("selling_days"))
+    # A run without sales lies between two days that sell, or one of these and an end of the series.
+    ends = series.select(*PAIR, F.explode(F.array(F.date_sub("first_day", 1), F.date_add("last_day", 1))).alias("date"))
+    marks = days.where("sells").select(*PAIR, "date").union(ends)
+    idle_from = F.date_add(F.lag("date").over(Window.partitionBy(*PAIR).orderBy("date")), 1)
+    runs = marks.withColumn("idle_from", idle_from).withColumn("idle", F.datediff("date", "idle_from").cast("long")).where("idle > 0")
+    longest = runs.groupBy(*PAIR).agg(F.max("idle").alias("longest_idle"), F.min_by("idle_from", F.struct(-F.col("idle"), "idle_from")).alias("idle_from"))
+    return series.join(longest, PAIR, "left").select(
+        *PAIR, "first_day", "last_day", (F.datediff("last_day", "first_day") + 1 - F.col("days")).alias("missing_days"),
+        (F.col("n") - F.col("days")).alias("repeated_rows"), "null_rows", "negative_rows", "selling_days",
+        F.coalesce("longest_idle", F.lit(0).cast("long")).alias("longest_idle"), "idle_from")

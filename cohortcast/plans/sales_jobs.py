@@ -78,6 +78,11 @@ def zero_selling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return PN.zero_selling_pairs(_sales(spark, data_dir)).orderBy("sku_category", "store_id")
 
 
+def store_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, repeated and faulty days of every store and category series, and its longest time without sales."""
+    return PN.series_audit(_sales(spark, data_dir))
+
+
 def drop_zero_selling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir)
 

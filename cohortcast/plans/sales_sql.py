@@ -261,3 +261,26 @@ STREAMING_CATEGORY_DAILY_SALES_SQL = """
 SELECT sku_category, date, avg(sales) AS sales, avg(onpromotion) AS onpromotion, count(*) AS n_rows
 FROM store_sales GROUP BY 1, 2
 """
+
+STORE_SERIES_AUDIT_SQL = """
+WITH series AS (
+  SELECT store_id, sku_category, min(date) AS first_day, max(date) AS last_day, count(*) - count(DISTINCT date) AS repeated_rows,
+         count(DISTINCT date) AS days, count(*) FILTER (sales IS NULL) AS null_rows, count(*) FILTER (sales < 0) AS negative_rows,
+         count(DISTINCT date) FILTER (sales > 0) AS selling_days
+  FROM store_sales GROUP BY 1, 2
+),
+calendar AS (
+  SELECT store_id, sku_category, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date FROM series
+),
+idle AS (
+  SELECT store_id, sku_category, date, date - (row_number() OVER (PARTITION BY store_id, sku_category ORDER BY date))::INTEGER AS run
+  FROM calendar ANTI JOIN (SELECT * FROM store_sales WHERE sales > 0) USING (store_id, sku_category, date)
+),
+runs AS (SELECT store_id, sku_category, count(*) AS n, min(date) AS start FROM idle GROUP BY store_id, sku_category, run),
+longest AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY store_id, sku_category ORDER BY n DESC, start) = 1
+)
+SELECT store_id, sku_category, first_day, last_day, last_day - first_day + 1 - days AS missing_days, repeated_rows, null_rows,
+       negative_rows, selling_days, coalesce(n, 0) AS longest_idle, start AS idle_from
+FROM series LEFT JOIN longest USING (store_id, sku_category)
+"""

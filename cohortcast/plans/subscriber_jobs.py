@@ -259,6 +259,11 @@ def first_day_action_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.action_lift(_cohort(spark, data_dir))
 
 
+def session_action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each first-day action leads to each other action, or to the end of the session."""
+    return G.action_transitions(_cohort(spark, data_dir))
+
+
 def subscriber_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and quartiles of every user feature per install month."""
     months = _cohort(spark, data_dir).groupBy("id_for_vendor").agg(

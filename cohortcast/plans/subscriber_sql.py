@@ -463,3 +463,15 @@ SELECT feature, install_month, count(*) AS users, avg(value) AS mean, quantile_c
        quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75
 FROM long JOIN months USING (id_for_vendor) GROUP BY 1, 2
 """
+
+SESSION_ACTION_TRANSITIONS_SQL = f"""
+WITH {PARSED_EVENTS_CTE},
+steps AS (
+  SELECT id_for_vendor, action,
+         coalesce(lead(action) OVER (PARTITION BY id_for_vendor, app_session_id ORDER BY device_timestamp, row_seq), '') AS next_action
+  FROM (SELECT *, trim(lower(feature_name), E' \\t\\r\\n') AS action FROM cohort) WHERE action <> ''
+)
+SELECT action, next_action, count(*) AS transitions, count(DISTINCT id_for_vendor) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY action) AS share
+FROM steps GROUP BY 1, 2
+"""

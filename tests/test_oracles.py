@@ -19,7 +19,7 @@ SUBSCRIBER = [
     "no_skill_metrics", "outlier_rules", "rows_with_nulls", "user_events_lookup",
     "describe_by_class", "feature_correlation", "box_stats", "feature_histogram",
     "conversion_lag_summary", "install_cohort_conversion", "install_cohort_retention",
-    "first_day_action_lift", "subscriber_feature_drift",
+    "first_day_action_lift", "subscriber_feature_drift", "session_action_transitions",
 ]
 SALES = [
     "sales_ingest", "zero_selling_pairs", "drop_zero_selling", "drop_zero_selling_future",
@@ -28,7 +28,7 @@ SALES = [
     "sales_temporal_split", "trend_fit", "store_residuals", "group_mean_hybrid_forecast",
     "group_mean_hierarchy_forecast", "trend_forecast_backtest", "forecast_metrics",
     "forecast_overlay", "category_sales_totals", "daily_calendar_profile", "seasonal_profile",
-    "store_correlation", "category_moving_average", "store_attribute_counts",
+    "store_correlation", "category_moving_average", "store_attribute_counts", "store_series_audit",
 ]
 FOLDERS = ["sf0.01", "odd"]
 
