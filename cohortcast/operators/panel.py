@@ -2,9 +2,8 @@
 
 History rows are ``(store_id, sku_category, date)`` with sales; forecast rows
 carry the same key without sales. Series that never sell are removed first (an
-aggregate and a broadcast anti-join), then sales are averaged per category and
-day. Dimension-sized tables (pairs, tiers, the date spine, stores) are joined by
-broadcast after a size check; the fact rows are never shuffled for them.
+aggregate and an anti-join), then sales are averaged per category and day. Joins
+carry no hints; adaptive execution picks them from real sizes.
 """
 
 from __future__ import annotations

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from ..session import cut_lineage, ship_by_value
 from .quantiles import exact_quantiles
-from .user_features import FEATURE_COLUMNS
 
 ship_by_value(sys.modules[__name__])
 
@@ -135,11 +134,14 @@ def feature_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each partition reduces its rows to k x k moment matrices with NumPy (nulls
     masked out per pair); a grouped sum of those small matrices across partitions
-    gives exact pairwise-complete moments. r is null when either side is constant
+    gives exact pairwise-complete moments. Columns are first moved by their means, so that
+    large values with a small spread lose no digits. r is null when either side is constant
     on the shared rows or fewer than two remain.
     """
     columns = list(columns)
     x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = x.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in columns]).first()
+    x = x.select(*[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in columns])
     schema = "a string, b string, n double, sx double, sy double, sxx double, syy double, sxy double"
     parts = x.mapInPandas(_partial_moments(columns), schema)
     m = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
@@ -225,6 +227,3 @@ def approx_quantiles_by_class(long: DataFrame, group_col: str = LABEL,
     return vals.groupBy("feature", group_col).agg(F.count("value").alias("n"), q.alias("_q")).select(
         "feature", F.col(group_col).cast("int"), "n",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
-
-
-PROFILED_FEATURES = list(FEATURE_COLUMNS)

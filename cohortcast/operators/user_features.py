@@ -44,8 +44,6 @@ FEATURE_COLUMNS = [
 FEATURE_TABLE_COLUMNS = ["id_for_vendor"] + FEATURE_COLUMNS + ["subscriber"]
 GAP_COLUMNS = ["delta_s_between_sessions_mean", "delta_s_between_sessions_median",
                "delta_s_between_sessions_std"]
-# Bound on the per-country tier lookup before it is broadcast.
-MAX_LOOKUP_ROWS = 100_000
 
 
 def _first_non_null(value: str, order: str):

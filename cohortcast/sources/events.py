@@ -71,8 +71,7 @@ class IngestResult:
 def ingest_events(spark: SparkSession, raw: DataFrame, out_dir: str) -> IngestResult:
     """Write the typed event table and its quarantine under ``out_dir``.
 
-    Both outputs are written from one pass over the input (the parse runs once
-    per partition); counts are read back from the written files, which is cheap
+    Each output is written by its own pass over the input; counts are read back from the written files, which is cheap
     for Parquet and exact.
     """
     good, bad = split_parsed(raw)

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
-
 def split_by_keys(rows: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with valid keys and a known store, the rest).
 
-    One left join against the (broadcast, size-checked) store keys marks each row,
+    One left join against the store keys marks each row,
     so every input row lands in exactly one output.
     """
     known = stores.select("store_id").distinct().withColumn("_known", F.lit(True))
