@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.components import stored
+from cohortcast.llm.components import connected_components, stored
 from cohortcast.llm.words import Words, mix, shingle_hashes, slices, split_words
 
 SHINGLE = 5
@@ -165,30 +165,70 @@ def _near_repeats(documents: DataFrame, pairs: DataFrame, least_words: int, simi
             .mapInArrow(compared, "doc_id long, start int, end int, kept_doc_id long"))
 
 
-def _excerpts(documents: DataFrame, places: DataFrame, least_words: int) -> DataFrame:
-    """The shingles around each of the ``places``, from ``2 * least_words`` words before to as many after it, and its own number there."""
+def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every paragraph, and the first one after it. Paragraphs end at line breaks."""
+    line = np.searchsorted(np.flatnonzero(words.bytes == 0x0A), words.starts)
+    limits = np.unique(np.concatenate([[0], np.flatnonzero(np.diff(line)) + 1, words.rows]))
+    return limits[:-1], limits[1:]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _minhashes(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, bands: int, band_rows: int) -> Iterator[np.ndarray]:
+    """For each band, a key of the ``band_rows`` smallest hashes of the shingles ``first`` to ``end`` of every paragraph."""
+    limits = np.column_stack([first, end]).ravel()
+    shingles = np.append(shingles, np.uint64(0))
+    factors = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)) | np.uint64(1)
+    for band in range(bands):
+        key = np.full(len(first), band, np.uint64)
+        for factor in factors[band * band_rows:(band + 1) * band_rows]:
+            key = mix(key + np.minimum.reduceat(shingles * factor, limits)[::2])
+        yield key
+
+
+def _banded(documents: DataFrame, places: DataFrame, least_words: int, bands: int, band_rows: int) -> DataFrame:
+    """The MinHash bands of all paragraphs of ``least_words`` words or more that hold one of the ``places``."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"])
-            shingles = shingle_hashes(words.hashes, SHINGLE)
+            first, end = _paragraphs(words)
             row = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["places"]).to_numpy(zero_copy_only=False))
-            seed, start = batch["places"].flatten().flatten()
-            at = np.searchsorted(words.starts, start.to_numpy() + words.offsets[row])
-            first = np.maximum(words.rows[row], at - 2 * least_words)
-            size = np.minimum(words.rows[row + 1] - SHINGLE + 1, at + 2 * least_words) - first
+            at = np.searchsorted(words.starts, batch["places"].flatten().to_numpy() + words.offsets[row])
+            held = np.unique(np.searchsorted(first, at, side="right") - 1)
+            held = held[end[held] - first[held] >= least_words]
+            if not len(held):
+                continue
+            first, end = first[held], end[held]
+            spans = _spans(words, batch["doc_id"], first, end - 1)
+            for key in _minhashes(shingle_hashes(words.hashes, SHINGLE), first, end - SHINGLE + 1, bands, band_rows):
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *spans], ["band", "doc_id", "start", "end"])
+
+    by_text = places.groupBy("doc_id").agg(F.collect_list("start").alias("places"))
+    return documents.join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "band long, doc_id long, start int, end int")
+
+
+def _with_shingles(documents: DataFrame, banded: DataFrame) -> DataFrame:
+    """The ``banded`` paragraphs with their shingles."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch["text"])
+            shingles = shingle_hashes(words.hashes, SHINGLE).view(np.int64)
+            row = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["paragraphs"]).to_numpy(zero_copy_only=False))
+            band, start, end = batch["paragraphs"].flatten().flatten()
+            first = np.searchsorted(words.starts, start.to_numpy() + words.offsets[row])
+            size = np.searchsorted(words.ends, end.to_numpy() + words.offsets[row]) - SHINGLE + 2 - first
             ends = np.concatenate([[0], np.cumsum(size)])
-            around = shingles[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
-            yield pa.RecordBatch.from_arrays(
-                [seed, batch["doc_id"].take(pa.array(row)), pa.array((at - first).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(around.view(np.int64)))],
-                ["seed", "doc_id", "at", "shingles"])
+            inside = shingles[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
+            yield pa.RecordBatch.from_arrays([band, batch["doc_id"].take(pa.array(row)), start, end, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(inside))],
+                                             ["band", "doc_id", "start", "end", "shingles"])
 
-    by_text = places.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start")).alias("places"))
-    return documents.join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(cut, "seed long, doc_id long, at int, shingles array<long>")
+    by_text = banded.groupBy("doc_id").agg(F.collect_list(F.struct("band", "start", "end")).alias("paragraphs"))
+    return (documents.join(by_text, "doc_id").select("doc_id", "text", "paragraphs")
+            .mapInArrow(cut, "band long, doc_id long, start int, end int, shingles array<long>"))
 
 
 def _shared_counts(shingles: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the excerpts share, repeated ones counted as often as both have them."""
+    """How many shingles each two of the paragraphs share, repeated ones counted as often as both have them."""
     row = np.repeat(np.arange(len(shingles)), [len(x) for x in shingles])
     values = np.concatenate(shingles)
     order = np.lexsort((values, row))
@@ -210,61 +250,53 @@ def _shared_counts(shingles: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _around(shingles: list[np.ndarray], at: np.ndarray, reach: int) -> np.ndarray:
-    """The excerpts as lines of a table with the seed in column ``reach``; cells outside an excerpt equal no other."""
-    table = np.arange(len(shingles) * (2 * reach + 1), dtype=np.uint64).reshape(len(shingles), -1)
-    for line, values, place in zip(table, shingles, at):
-        line[reach - place:reach - place + len(values)] = values
-    return table
-
+def _linked(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each paragraph, the first one that a chain of similar paragraphs leads to."""
+    shared = _shared_counts(shingles)
+    sizes = np.array([len(x) for x in shingles], np.float32)
+    alike = shared >= (similarity - 1e-6) * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(alike, True)
+    group = np.arange(len(shingles))
+    while True:
+        low = np.where(alike, group, len(group)).min(axis=1)
+        if (low == group).all():
+            return group
+        group = low
 
-def _run_lengths(table: np.ndarray, one: int, others: np.ndarray, reach: int) -> np.ndarray:
-    """How many shingles in a row, with the seed's among them, a line has in common with each of the others."""
-    differs = table[others] != table[one]
-    differs[:, 0] = differs[:, -1] = True
-    return differs[:, reach:].argmax(axis=1) + differs[:, reach::-1].argmax(axis=1) - 1
 
+def _similar_paragraphs(paragraphs: DataFrame, similarity: float, tile: int) -> DataFrame:
+    """Links between paragraphs of a band whose shingles have a Jaccard similarity of ``similarity`` or more.
 
-def _similar_places(excerpts: DataFrame, least_words: int, similarity: float, tile: int) -> DataFrame:
-    """For each excerpt, the first earlier document with the same seed in a similar stretch.
-
-    All excerpts of a seed are compared with each other, in tiles of about ``tile`` by ``tile``.
+    All paragraphs of a band are compared with each other, in tiles of about ``tile`` paragraphs and a bounded
+    number of shingles. Each tile gives one link for each paragraph at most.
     """
-    least = least_words - SHINGLE + 1
-    needed = 2 * similarity * least / (1 + similarity) - 1e-3
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for group in batch["excerpts"]:
-                doc, part, at, lists = group.values.flatten()
-                doc, part, at = doc.to_numpy(), part.to_numpy(), at.to_numpy()
+            for group in batch["paragraphs"]:
+                node, lists = group.values.flatten()
                 ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy())])
                 values = lists.flatten().to_numpy().view(np.uint64)
-                shingles = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-                shared = _shared_counts(shingles)
-                likely = (shared >= needed) & (doc[None, :] < doc[:, None])
-                if part.min() != part.max():
-                    likely &= part[None, :] != part[:, None]
-                table = _around(shingles, at, 2 * least_words + 1) if likely.any() else None
-                for one in np.flatnonzero(likely.any(axis=1)):
-                    others = np.flatnonzero(likely[one])
-                    # A run that is too short by itself needs more shared shingles beyond it.
-                    run = _run_lengths(table, one, others, 2 * least_words + 1)
-                    others = others[(run >= least) | (shared[one, others] > run)]
-                    for two in others[np.argsort(doc[others])]:
-                        first, last = _alike(shingles[one], shingles[two], least, similarity)
-                        if ((first <= at[one]) & (at[one] <= last)).any():
-                            found.append((doc[one], doc[two]))
-                            break
-            pairs = np.array(found, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["doc_id", "kept_doc_id"])
-
-    tiles = excerpts.groupBy("seed").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-    dealt = (excerpts.join(tiles, "seed").withColumn("one", F.expr("cast(pmod(xxhash64(doc_id), tiles) as int)"))
+                first = _linked([values[a:b] for a, b in zip(ends[:-1], ends[1:])], similarity)
+                apart = np.flatnonzero(first != np.arange(len(first)))
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(apart)), node.take(pa.array(first[apart]))], ["a", "b"])
+
+    size = F.greatest(F.count("*") / tile, F.sum(F.size("shingles")) / (tile * 2048))
+    tiles = paragraphs.groupBy("band").agg(F.ceil(size).cast("int").alias("tiles"))
+    dealt = (paragraphs.join(tiles, "band").withColumn("one", F.expr("cast(pmod(xxhash64(node), tiles) as int)"))
              .withColumn("two", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))))
-    groups = dealt.groupBy("seed", F.least("one", "two"), F.greatest("one", "two")).agg(F.collect_list(F.struct("doc_id", "one", "at", "shingles")).alias("excerpts"))
-    return groups.select("excerpts").mapInArrow(compared, "doc_id long, kept_doc_id long").distinct()
+    groups = dealt.groupBy("band", F.least("one", "two"), F.greatest("one", "two")).agg(F.collect_list(F.struct("node", "shingles")).alias("paragraphs"))
+    return groups.select("paragraphs").mapInArrow(compared, "a long, b long").distinct()
+
+
+def _near_paragraphs(documents: DataFrame, places: DataFrame, least_words: int, similarity: float, bands: int, band_rows: int, tile: int) -> DataFrame:
+    """Paragraphs that hold one of the ``places`` and belong to a cluster of similar ones with an earlier document."""
+    node = F.xxhash64("doc_id", "start").alias("node")
+    banded = stored(_repeats(_banded(documents, places, least_words, bands, band_rows), "band").drop("kept_doc_id"), "passages")
+    links = _similar_paragraphs(_with_shingles(documents, banded).select("band", node, "shingles"), similarity, tile)
+    members = banded.select("doc_id", "start", "end", node).distinct().join(connected_components(links), "node")
+    members = stored(members.select("component", "doc_id", "start", "end"), "passages")
+    return _repeats(members, "component").where("doc_id != kept_doc_id").select("doc_id", "start", "end", "kept_doc_id")
 
 
 def _outside(places: DataFrame, found: DataFrame) -> DataFrame:
@@ -285,15 +317,17 @@ def _merged(repeats: DataFrame) -> DataFrame:
             .drop("stretch"))
 
 
-def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, tile: int = 512) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, bands: int = 10, band_rows: int = 4, tile: int = 512) -> DataFrame:
     """Stretches of text that an earlier document has too, exactly or nearly.
 
     ``documents`` needs ``doc_id`` (not null, each once) and ``text``; other columns are ignored. Every word that
     lies in an exact repeat of ``least_words`` words or more is found, whichever earlier document has it. A near-copy
     has at least ``least_words`` words in both texts, and a Jaccard similarity of their five-word shingles of at
     least ``similarity``; it is followed to its full length. Texts that share a short word run are compared first
-    with the first document that has it. Where the run then still stays in several documents, all of these are
-    compared with each other, ``tile`` by ``tile``. Overlapping stretches are returned as one:
+    with the first document that has it. Where the run then still stays in several documents, the paragraphs around
+    it are hashed into ``bands`` of ``band_rows`` MinHash values. Those that collide in a band are compared exactly,
+    and of each cluster of similar paragraphs only the first document's stay. Ten bands of four values find 99.5 % of
+    the pairs with a similarity of 0.8, and more of the closer ones. Overlapping stretches are returned as one:
     ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, the first of the earlier documents.
     Repeats within one document alone, null, empty and short texts give no rows.
     """
@@ -306,8 +340,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     first = shared.where("doc_id != kept_doc_id").select("doc_id", "kept_doc_id").distinct()
     found = stored(_merged(exact.union(_near_repeats(documents, first, least_words, similarity))), "passages")
     rest = stored(_outside(shared, found), "passages")
-    pairs = stored(_similar_places(_excerpts(documents, rest, least_words), least_words, similarity, tile), "passages")
-    return _merged(found.union(_near_repeats(documents, pairs, least_words, similarity))).union(copies)
+    return _merged(found.union(_near_paragraphs(documents, rest, least_words, similarity, bands, band_rows, tile))).union(copies)
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

@@ -226,6 +226,21 @@ def test_near_copies_with_a_changed_word_are_found(spark):
     assert cut_words(spark.createDataFrame(rows, "doc_id long, text string")) == expected
 
 
+def test_near_copied_paragraphs_are_found_where_other_texts_have_their_word_runs(spark):
+    # The halves of each passage stand in earlier documents that hold nothing else of it, so only whole paragraphs tell.
+    rows, expected = [], {}
+    for k in range(100):
+        one, two = words(20000 + k, 28), words(21000 + k, 28)
+        near = [*one, "changed", *two]
+        rows += [(k, " ".join([*words(22000 + k, 60), *one, *words(23000 + k, 60)])), (1000 + k, " ".join([*words(24000 + k, 60), *two, *words(25000 + k, 60)])),
+                 (2000 + k, "\n".join([text(26000 + k, 60), " ".join([*one, "other", *two]), text(27000 + k, 60)])),
+                 (3000 + k, "\n".join([text(28000 + k, 60), " ".join(near), text(29000 + k, 60)]))]
+        expected[3000 + k] = near
+    found = cut_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.items() <= expected.items()
+    assert len(found) >= 97
+
+
 def test_statistics_and_rules(spark, odd, empty):
     found = {r.doc_id: r for r in quality.text_statistics(odd.union(spark.createDataFrame([(20, "a b c d e a b c d e f\n#x\n#x", "")], SCHEMA))).collect()}
     assert tuple(found[20])[1:6] == (13, 15, 2, 1, 10)
