@@ -110,6 +110,11 @@ def _exact_repeats(documents: DataFrame, shared: DataFrame, least_words: int) ->
     return _repeats(found, "run").where("doc_id != kept_doc_id").select("doc_id", "start", "end", "kept_doc_id")
 
 
+def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ``ids``, so that no other texts are shuffled where the ids are few."""
+    return documents.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def _alike(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """First and last shingle of the longest stretches of ``one`` that are similar to a stretch of ``two``.
 
@@ -160,8 +165,8 @@ def _near_repeats(documents: DataFrame, pairs: DataFrame, least_words: int, simi
             yield pa.RecordBatch.from_arrays([*_spans(words, batch["doc_id"], first, last), batch["kept_doc_id"].take(pa.array(_rows_of(words, first)))],
                                              ["doc_id", "start", "end", "kept_doc_id"])
 
-    texts = documents.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
-    return (pairs.join(documents, "doc_id").join(texts, "kept_doc_id").select("doc_id", "text", "kept_doc_id", "kept_text")
+    texts = _only(documents, pairs.select("kept_doc_id")).select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
+    return (_only(documents, pairs.select("doc_id")).join(pairs, "doc_id").join(texts, "kept_doc_id").select("doc_id", "text", "kept_doc_id", "kept_text")
             .mapInArrow(compared, "doc_id long, start int, end int, kept_doc_id long"))
 
 
@@ -203,7 +208,7 @@ def _banded(documents: DataFrame, places: DataFrame, least_words: int, bands: in
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *spans], ["band", "doc_id", "start", "end"])
 
     by_text = places.groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    return documents.join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "band long, doc_id long, start int, end int")
+    return _only(documents, places.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "band long, doc_id long, start int, end int")
 
 
 def _with_shingles(documents: DataFrame, banded: DataFrame) -> DataFrame:
@@ -223,7 +228,7 @@ def _with_shingles(documents: DataFrame, banded: DataFrame) -> DataFrame:
                                              ["band", "doc_id", "start", "end", "shingles"])
 
     by_text = banded.groupBy("doc_id").agg(F.collect_list(F.struct("band", "start", "end")).alias("paragraphs"))
-    return (documents.join(by_text, "doc_id").select("doc_id", "text", "paragraphs")
+    return (_only(documents, banded.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "paragraphs")
             .mapInArrow(cut, "band long, doc_id long, start int, end int, shingles array<long>"))
 
 
@@ -337,7 +342,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     single = seeds.where("not whole").drop("whole", "end").join(copies.select("doc_id"), "doc_id", "left_anti")
     shared = stored(_repeats(single, "seed"), "passages")
     exact = _exact_repeats(documents, shared, least_words)
-    first = shared.where("doc_id != kept_doc_id").select("doc_id", "kept_doc_id").distinct()
+    first = stored(shared.where("doc_id != kept_doc_id").select("doc_id", "kept_doc_id").distinct(), "passages")
     found = stored(_merged(exact.union(_near_repeats(documents, first, least_words, similarity))), "passages")
     rest = stored(_outside(shared, found), "passages")
     return _merged(found.union(_near_paragraphs(documents, rest, least_words, similarity, bands, band_rows, tile))).union(copies)
