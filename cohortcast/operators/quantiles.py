@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, run_dir
 
 DEFAULT_ACCURACY = 10000
 _MARGIN = 3.0
@@ -75,6 +75,12 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                .withColumn("_i", F.floor(pos).cast("long"))
                .withColumn("_frac", pos - F.floor(pos))
                .withColumn("_j", F.least(F.col("_i") + 1, F.col("_n") - 1)))
+    if bracket and weight_col is None:
+        # Written out, so that the planner knows their size: where the groups are few, their ranks go to
+        # the values, which then aren't gathered on one task per group.
+        path = run_dir(df.sparkSession, "target_ranks")
+        targets.write.parquet(path)
+        targets = df.sparkSession.read.schema(targets.schema).parquet(path)
 
     joined = counted.join(targets, group_cols)
     below = (joined.where(F.col("_v") < F.col("_lo"))

@@ -10,7 +10,7 @@ Aggregating jobs run in update mode and append the changed groups of each batch;
 the current value of a group is its row from the latest batch. Nothing is
 dropped for lateness: a user's first day is fixed by ``install_date``, not by
 arrival, so these aggregations carry no watermark (state grows with the number
-of users / category-days; use the RocksDB state store for large state).
+of user sessions and their features / category-days, and is kept in RocksDB).
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from ..session import is_folder, run_dir
 from ..sources.events import split_parsed, with_parsed_times
 from ..tables import STORE_SALES_SCHEMA, USAGE_EVENTS_SCHEMA
 
+ACTIVITY_KEYS = ["id_for_vendor", "app_session_id", "feature_name"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -72,30 +73,33 @@ def cohort_rows(events: DataFrame, horizon: float = DEFAULT_HORIZON_HOURS) -> Da
 
 
 def first_day_activity_stream(events: DataFrame, out_dir: str) -> None:
-    """Per-user first-day totals, updated per batch, appended to ``out_dir/updates``."""
-    cohort = cohort_rows(events)
-    agg = cohort.groupBy("id_for_vendor").agg(
-        F.sum("usage_duration").alias("_dur"),
-        F.collect_set("feature_name").alias("_features"),
-        F.collect_set("app_session_id").alias("_sessions"),
-        F.sum(F.col("accepted").cast("double")).alias("_acc_sum"),
-        F.count("accepted").alias("actions_count"),
-        F.sum(F.col("subscriber").cast("double")).alias("_sub_sum"),
-        F.count(F.lit(1)).alias("_rows"))
-    out = agg.select(
-        "id_for_vendor",
-        F.coalesce(F.col("_dur"), F.lit(0.0)).alias("total_usage_time"),
-        F.size("_features").cast("long").alias("num_unique_features"),
-        F.size("_sessions").cast("long").alias("num_of_unique_sessions"),
-        F.when(F.col("actions_count") > 0, F.col("_acc_sum") / F.col("actions_count")).alias("accepted_mean"),
-        "actions_count",
-        (F.col("_sub_sum") / F.col("_rows")).alias("subscriber_mean"))
+    """First-day totals per user, session and feature, updated per batch, appended to ``out_dir/updates``.
+
+    No state row grows with a user's activity; ``first_day_activity`` adds the totals up per user.
+    """
+    agg = cohort_rows(events).groupBy(*ACTIVITY_KEYS).agg(
+        F.sum("usage_duration").alias("duration"),
+        F.sum(F.col("accepted").cast("double")).alias("accepted_sum"),
+        F.count("accepted").alias("actions"),
+        F.sum(F.col("subscriber").cast("double")).alias("subscriber_sum"),
+        F.count(F.lit(1)).alias("n_rows"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
 
     _use_rocksdb(events.sparkSession)
-    _run(out.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+
+
+def first_day_activity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current first-day totals of every user that ``first_day_activity_stream`` has seen."""
+    return current_values(spark, f"{out_dir}/updates", ACTIVITY_KEYS).groupBy("id_for_vendor").agg(
+        F.coalesce(F.sum("duration"), F.lit(0.0)).alias("total_usage_time"),
+        F.count_distinct("feature_name").alias("num_unique_features"),
+        F.count_distinct("app_session_id").alias("num_of_unique_sessions"),
+        F.try_divide(F.sum("accepted_sum"), F.sum("actions")).alias("accepted_mean"),
+        F.sum("actions").alias("actions_count"),
+        (F.sum("subscriber_sum") / F.sum("n_rows")).alias("subscriber_mean"))
 
 
 def category_daily_stream(sales: DataFrame, out_dir: str) -> None:
@@ -132,9 +136,7 @@ def streaming_first_day_activity(spark: SparkSession, data_dir: str) -> DataFram
     """Streamed per-user first-day totals; returns the current value of every user."""
     out = run_dir(spark, "streaming_first_day_activity")
     first_day_activity_stream(read_stream(spark, data_dir, USAGE_EVENTS_SCHEMA, "usage_events.parquet"), out)
-    return current_values(spark, f"{out}/updates", ["id_for_vendor"]).select(
-        "id_for_vendor", "total_usage_time", "num_unique_features", "num_of_unique_sessions",
-        "accepted_mean", "actions_count", "subscriber_mean")
+    return first_day_activity(spark, out)
 
 
 def streaming_category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

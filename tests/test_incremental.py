@@ -60,7 +60,7 @@ def test_streamed_first_day_activity_equals_batch(spark, small, scratch):
     SJ.first_day_activity_stream(SJ.read_stream(spark, src + "/*", USAGE_EVENTS_SCHEMA), out)
     _drop_part(parts[1], src, "p1")
     SJ.first_day_activity_stream(SJ.read_stream(spark, src + "/*", USAGE_EVENTS_SCHEMA), out)
-    got = SJ.current_values(spark, f"{out}/updates", ["id_for_vendor"])
+    got = SJ.first_day_activity(spark, out)
     assert_same(got.select(*user_activity(first_day_cohort(events)).columns),
                 user_activity(first_day_cohort(events)).toPandas())
 

@@ -29,6 +29,12 @@ def test_exact_quantiles_match_numpy_with_ties_and_bracket(spark):
             assert got[g][f"q_{k}"] == pytest.approx(float(np.quantile(arr, p)), abs=1e-12)
 
 
+def test_quantiles_of_few_groups_do_not_gather_a_group_in_one_task(spark):
+    df = spark.range(50_000).selectExpr("id % 2 AS g", "cast(id AS double) AS v")
+    plan = exact_quantiles(df, ["g"], "v", [0.5], accuracy=1000)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [g" in plan
+
+
 def test_weighted_quantiles_equal_expanded_values(spark):
     df = spark.createDataFrame([("u", 0, 3), ("u", 10, 1), ("u", 40, 2)], "g string, v long, m long")
     got = exact_quantiles(df, ["g"], "v", [0.5], weight_col="m", bracket=False).first()
