@@ -332,7 +332,8 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     with the first document that has it. Where the run then still stays in several documents, the paragraphs around
     it are hashed into ``bands`` of ``band_rows`` MinHash values. Those that collide in a band are compared exactly,
     and of each cluster of similar paragraphs only the first document's stay. Ten bands of four values find 99.5 % of
-    the pairs with a similarity of 0.8, and more of the closer ones. Overlapping stretches are returned as one:
+    the pairs with a similarity of 0.8, and more of the closer ones. A near-copy that is only a part of longer
+    paragraphs is found through the first document of one of its runs alone. Overlapping stretches are returned as one:
     ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text) and ``kept_doc_id``, the first of the earlier documents.
     Repeats within one document alone, null, empty and short texts give no rows.
     """
