@@ -4,8 +4,11 @@ import os
 
 import pytest
 
+from cohortcast.operators.cohort import first_day_cohort
+from cohortcast.operators.user_features import subscriber_features
 from cohortcast.plans import sales_jobs as SJ
 from cohortcast.plans import subscriber_jobs as UJ
+from cohortcast.tables import USAGE_EVENTS_SCHEMA
 
 
 def _plan(df) -> str:
@@ -42,3 +45,11 @@ def test_column_pruning_reaches_the_scan(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "row_id" not in scan and "onpromotion" not in scan
     assert "GreaterThanOrEqual(date,2017-01-01)" in scan
+
+
+def test_events_are_hashed_not_sorted_for_user_features(spark):
+    """Text or structs among the running values of an aggregate make Spark sort, and spill, all events."""
+    events = spark.createDataFrame([], USAGE_EVENTS_SCHEMA)
+    tiers = spark.createDataFrame([("Chile", 1)], "country string, gdp_value int")
+    cohort = first_day_cohort(events)
+    assert "SortAggregate" not in _plan(subscriber_features(cohort, tiers))
