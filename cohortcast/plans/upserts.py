@@ -76,6 +76,17 @@ def _bucket(n_buckets: int):
     return F.pmod(F.xxhash64(F.col("id_for_vendor")), F.lit(n_buckets)).cast("int")
 
 
+def _each_once(events: DataFrame, path: str) -> DataFrame:
+    """One row per ``row_seq``. Only rows whose number is repeated are dealt out and compared.
+
+    The repeated numbers are written to ``path``, so that the planner knows how few they are.
+    """
+    events.groupBy("row_seq").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("row_seq").alias("_again")).write.parquet(path)
+    again = events.sparkSession.read.schema("_again long").parquet(path)
+    same = F.col("row_seq").eqNullSafe(F.col("_again"))
+    return events.join(again, same, "left_anti").unionByName(events.join(again, same, "left_semi").dropDuplicates(["row_seq"]))
+
+
 def merge_event_batch(spark: SparkSession, store: str, batch: DataFrame, tiers: DataFrame,
                       batch_id: str, n_buckets: int = DEFAULT_BUCKETS) -> str:
     """Merge raw event rows into the feature store; returns the new feature snapshot.
@@ -86,8 +97,8 @@ def merge_event_batch(spark: SparkSession, store: str, batch: DataFrame, tiers:
     staged = batch.withColumn("bucket", _bucket(n_buckets))
     staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/events/batch_id={batch_id}")
     touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-    events = (spark.read.parquet(f"{store}/events").where(F.col("bucket").isin(touched))
-              .drop("batch_id").dropDuplicates(["row_seq"]).drop("bucket"))
+    events = _each_once(spark.read.parquet(f"{store}/events").where(F.col("bucket").isin(touched)).drop("batch_id", "bucket"),
+                        f"{store}/repeated/{uuid.uuid4().hex}")
     fresh = subscriber_features(first_day_cohort(events), tiers).withColumn("bucket", _bucket(n_buckets))
     current = _current(spark, store)
     if current is not None:

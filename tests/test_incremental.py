@@ -135,3 +135,10 @@ def test_snapshot_is_reused_until_inputs_change(spark, scratch):
     assert new_key != key
     assert reuse_or_build(spark, "test_table", new_key, build).count() == 15
     assert len(calls) == 2
+
+
+def test_only_repeated_events_are_dealt_out_in_a_merge(spark, scratch):
+    events = spark.createDataFrame([(n, f"text {n}") for n in [*range(50), 3, 3, 7]] + [(None, "a")] * 2, "row_seq long, feature_name string")
+    once = upserts._each_once(events, os.path.join(scratch, "repeated"))
+    assert once._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert sorted(once.collect(), key=str) == sorted(events.distinct().collect(), key=str)
