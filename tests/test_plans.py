@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cohortcast.operators.cohort import first_day_cohort
-from cohortcast.operators.user_features import subscriber_features
+from cohortcast.operators.user_features import session_opening_time, subscriber_features
 from cohortcast.plans import sales_jobs as SJ
 from cohortcast.plans import subscriber_jobs as UJ
 from cohortcast.tables import USAGE_EVENTS_SCHEMA
@@ -53,3 +53,4 @@ def test_events_are_hashed_not_sorted_for_user_features(spark):
     tiers = spark.createDataFrame([("Chile", 1)], "country string, gdp_value int")
     cohort = first_day_cohort(events)
     assert "SortAggregate" not in _plan(subscriber_features(cohort, tiers))
+    assert "SortAggregate" not in _plan(session_opening_time(cohort))
