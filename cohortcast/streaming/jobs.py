@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.times import hours_between
 from ..operators.cohort import DEFAULT_HORIZON_HOURS
 from ..session import is_folder, run_dir
-from ..sources.events import split_parsed, with_parsed_times
+from ..sources.events import split_parsed, with_parsed_times, with_values
 from ..tables import STORE_SALES_SCHEMA, USAGE_EVENTS_SCHEMA
 
 ACTIVITY_KEYS = ["id_for_vendor", "app_session_id", "feature_name"]
@@ -63,10 +63,8 @@ def ingest_event_stream(events: DataFrame, out_dir: str) -> None:
 
 def cohort_rows(events: DataFrame, horizon: float = DEFAULT_HORIZON_HOURS) -> DataFrame:
     """Row-local first-day cohort filter, usable on a stream (no state needed)."""
-    p = (with_parsed_times(events)
-         .where(F.col("_ts").isNotNull() & F.col("_install").isNotNull())
-         .withColumn("_h", hours_between("_install", "_ts"))
-         .withColumn("_hs", hours_between("_install", "_sub")))
+    p = with_values(with_parsed_times(events).where(F.col("_ts").isNotNull() & F.col("_install").isNotNull()),
+                    hours_between("_install", "_ts").alias("_h"), hours_between("_install", "_sub").alias("_hs"))
     keep = ((F.col("_h") >= 0) & (F.col("_h") <= horizon)
             & (F.col("_hs").isNull() | (F.col("_hs") > horizon)))
     return p.where(keep)

@@ -54,3 +54,9 @@ def test_events_are_hashed_not_sorted_for_user_features(spark):
     cohort = first_day_cohort(events)
     assert "SortAggregate" not in _plan(subscriber_features(cohort, tiers))
     assert "SortAggregate" not in _plan(session_opening_time(cohort))
+
+
+def test_event_times_are_parsed_once_per_row(spark):
+    """Filters on the parsed times and hours must not parse the text again."""
+    plan = _plan(first_day_cohort(spark.createDataFrame([], USAGE_EVENTS_SCHEMA).repartition(2)))
+    assert plan.count("try_cast(") == 3 and plan.count("timestampdiff(") == 2
