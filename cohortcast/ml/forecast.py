@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.panel import CALENDAR_COLUMNS
@@ -127,13 +127,13 @@ def fit_hybrid(train_design: DataFrame, future: DataFrame, train_end: dt.date,
     return HybridForecast(coefs, model, forecasts)
 
 
-def store_residuals(kept: DataFrame, fit: DataFrame, train_end: dt.date) -> DataFrame:
-    """Category in-sample fit minus each store's own sales, on training dates."""
+def store_residuals(kept: DataFrame, fit: DataFrame, train_end: dt.date, *others: Column) -> DataFrame:
+    """Category in-sample fit minus each store's own sales, on training dates; ``others`` are kept too."""
     hist = kept.where(F.col("date") <= F.lit(train_end))
     f = fit.select("sku_category", "date", F.col("fitted").alias("category_fit"))
-    return hist.join(f, ["sku_category", "date"]).select(
+    return hist.join(F.broadcast(f), ["sku_category", "date"]).select(
         "row_id", "store_id", "sku_category", "date", "sales", "category_fit",
-        (F.col("category_fit") - F.col("sales")).alias("residual"))
+        (F.col("category_fit") - F.col("sales")).alias("residual"), *others)
 
 
 def store_forecast_keys(kept: DataFrame, kept_future: DataFrame, train_end: dt.date) -> DataFrame:
@@ -171,6 +171,6 @@ def fit_hierarchy(hybrid: HybridForecast, residuals_with_features: DataFrame, ke
     model = pipeline.fit(train_rows)
     scored = model.transform(_assembled(keys_with_features, STORE_FEATURES))
     cat = hybrid.forecasts.select("sku_category", "date", F.col("forecast").alias("_cat"))
-    out = scored.join(cat, ["sku_category", "date"], "left")
+    out = scored.join(F.broadcast(cat), ["sku_category", "date"], "left")
     return HierarchyForecast(hybrid, model, out.select(
         "store_id", "sku_category", "date", "split", (F.col("_cat") - F.col("_pred")).alias("forecast")))

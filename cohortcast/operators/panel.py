@@ -2,8 +2,8 @@
 
 History rows are ``(store_id, sku_category, date)`` with sales; forecast rows
 carry the same key without sales. Series that never sell are removed first (an
-aggregate and an anti-join), then sales are averaged per category and day. Joins
-carry no hints; adaptive execution picks them from real sizes.
+aggregate and an anti-join), then sales are averaged per category and day. What has
+one row per series, store or category and day is sent to the sales rows, which are many and stay where they are.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def zero_selling_pairs(sales: DataFrame) -> DataFrame:
 
 
 def _without_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    return rows.join(pairs.select(*PAIR), PAIR, "left_anti")
+    return rows.join(F.broadcast(pairs.select(*PAIR)), PAIR, "left_anti")
 
 
 def drop_zero_selling(sales: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

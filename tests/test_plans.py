@@ -1,6 +1,7 @@
 """Physical-plan checks: no Python row UDFs or cartesian products, filters reach the scan."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -60,3 +61,17 @@ def test_event_times_are_parsed_once_per_row(spark):
     """Filters on the parsed times and hours must not parse the text again."""
     plan = _plan(first_day_cohort(spark.createDataFrame([], USAGE_EVENTS_SCHEMA).repartition(2)))
     assert plan.count("try_cast(") == 3 and plan.count("timestampdiff(") == 2
+
+
+def test_sales_rows_of_the_store_model_are_not_dealt_out_by_row(spark, small):
+    """Everything that is joined to the sales rows is small, however large the sales are."""
+    forecasts = spark.createDataFrame([], "sku_category int, date date, split string, forecast double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = SJ._store_rows_with_features(spark, small, SimpleNamespace(forecasts=forecasts.repartition(2)))
+        plan = _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(row_id" not in plan and "LeftAnti" in plan
+    assert not any("SortMergeJoin" in line and "LeftAnti" in line for line in plan.splitlines())
