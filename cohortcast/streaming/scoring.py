@@ -43,12 +43,13 @@ class FirstDayScorer:
     """Per-batch logic of the streaming scorer (usable from ``foreachBatch``)."""
 
     def __init__(self, out_dir: str, tiers: DataFrame, trained: CL.TrainedClassifier,
-                 delay_seconds: int = 6 * 3600, horizon_hours: float = 24.0):
+                 delay_seconds: int = 6 * 3600, horizon_hours: float = 24.0, few_users: int = 100_000):
         self.out = out_dir
         self.tiers = tiers
         self.trained = trained
         self.delay = delay_seconds
         self.horizon = horizon_hours
+        self.few_users = few_users
 
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -100,8 +101,12 @@ class FirstDayScorer:
         closing = candidates.select(USER)
         closing.write.mode("overwrite").parquet(self._path(f"closed/batch_id={part}"))
         closing = spark.read.parquet(self._path(f"closed/batch_id={part}"))
-        cohort = all_rows.join(closing, USER, "left_semi").select(*COHORT_COLS)
-        feats = subscriber_features(cohort, self.tiers)
+        # A few users are sent to the events. To find the events of many, Spark would sort all of them with all their
+        # columns, so every user gets features and only those of the closing ones are kept.
+        few = closing.count() <= self.few_users
+        cohort = all_rows.join(F.broadcast(closing), USER, "left_semi") if few else all_rows
+        feats = subscriber_features(cohort.select(*COHORT_COLS), self.tiers)
+        feats = feats if few else feats.join(closing, USER, "left_semi")
         scored = CL.score(self.trained.final_model(), feats.withColumn(CL.LABEL, F.lit(0)))
         t = self.trained.threshold
         scored.select(USER, "score", F.lit(t).alias("threshold"),
