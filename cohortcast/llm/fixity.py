@@ -54,7 +54,7 @@ def differing_records(tree: DataFrame, replica: DataFrame, range_bytes: int = RA
 
     Roots are compared first, and below them only the branches whose hashes differ. There, records with equal hashes
     are matched wherever they lie, as a lost record moves all behind it up; the rest are matched by their
-    ids. Returns ``archive``, ``offset`` (in the replica if it is only there), ``length`` and ``problem``: ``changed``, ``missing``
+    ids, or by their place where a damaged header has no id. Returns ``archive``, ``offset`` (in the replica if it is only there), ``length`` and ``problem``: ``changed``, ``missing``
     (not in the replica) or ``added`` (only there). Of repeated records, as many match as both sides have. Equal or empty
     replicas give no rows.
     """
@@ -75,8 +75,15 @@ def differing_records(tree: DataFrame, replica: DataFrame, range_bytes: int = RA
     ours, theirs = (numbered(side.where("level = 0").withColumn("parent", F.floor(F.col("place") / range_bytes))
                              .join(suspects, ["archive", "parent"], "left_semi"), "hash") for side in (tree, replica))
     same = ["archive", "hash", "number"]
-    left, right = (numbered(stored(a.join(b.select(*same), same, "left_anti").select("archive", "place", "length", "record_id"), "fixity"), "record_id")
-                   for a, b in ((ours, theirs), (theirs, ours)))
+    rest = [stored(a.join(b.select(*same), same, "left_anti").select("archive", "place", "length", "record_id"), "fixity")
+            for a, b in ((ours, theirs), (theirs, ours))]
+
+    def named(side: DataFrame, other: DataFrame) -> DataFrame:
+        there = other.groupBy("archive", "place").agg(F.max("record_id").alias("id_there"))
+        return side.join(there, ["archive", "place"], "left").withColumn(
+            "record_id", F.when(F.col("record_id") == "", F.coalesce("id_there", "record_id")).otherwise(F.col("record_id")))
+
+    left, right = numbered(named(rest[0], rest[1]), "record_id"), numbered(named(rest[1], rest[0]), "record_id")
     both = left.alias("a").join(right.alias("b"), ["archive", "record_id", "number"], "full")
     problem = F.when(F.col("b.place").isNull(), "missing").when(F.col("a.place").isNull(), "added").otherwise("changed")
     return both.select("archive", F.coalesce("a.place", "b.place").alias("offset"), F.coalesce("a.length", "b.length").alias("length"), problem.alias("problem"))
