@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from cohortcast.llm import chat, decontamination, fixity, language, packing, passages, quality, simhash, token_files, toxicity
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.words import ALPHANUMERIC, hash_words, split_words
+from cohortcast.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 from cohortcast.session import run_dir
 
 SCHEMA = "doc_id long, text string, key string"
@@ -310,3 +311,14 @@ def test_damaged_records_are_found(spark):
 
 def test_checksums_are_of_little_endian_ids():
     assert zlib.crc32(np.array([1, 2], "<u4").tobytes()) == zlib.crc32(b"\1\0\0\0\2\0\0\0")
+
+
+def test_splitting_a_large_batch_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some more words of a made up text " * 60] * 8000)], ["text"])
+    tracemalloc.start()
+    try:
+        for part in slices(iter([batch])):
+            toxicity._parts(part["text"])
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
