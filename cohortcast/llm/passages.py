@@ -106,13 +106,25 @@ def _exact_repeats(documents: DataFrame, shared: DataFrame, least_words: int) ->
                                              ["run", "doc_id", "start", "end"])
 
     seeds = shared.groupBy("doc_id").agg(F.collect_list("start").alias("seeds"))
-    found = stored(documents.join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(runs, "run long, doc_id long, start int, end int"), "passages")
+    found = stored(_likely(documents, shared.select("doc_id")).join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(runs, "run long, doc_id long, start int, end int"), "passages")
     return _repeats(found, "run").where("doc_id != kept_doc_id").select("doc_id", "start", "end", "kept_doc_id")
 
 
-def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ``ids``, so that no other texts are shuffled where the ids are few."""
-    return documents.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+def _likely(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ``ids`` and about one in 200 of the others, which the join that follows leaves out.
+
+    A Bloom filter of two bytes for each id is sent to the documents, so that the other texts are not shuffled, however many
+    ids there are. It is cut into blocks of 4 kB, and a document needs only the one of its id.
+    """
+    ids = ids.toDF("doc_id").distinct()
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(ids.count() // 2048 + 1)).alias("_block")
+    places = [F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(32768)) for i in range(3)]
+    bits = ids.select(block, F.explode(F.array(*places)).alias("_place")).groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    marked = documents.select("*", block).join(F.broadcast(bits), "_block")
+    for place in places:
+        byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        marked = marked.where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return marked.select(*documents.columns)
 
 
 def _alike(one: np.ndarray, two: np.ndarray, least: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -165,8 +177,9 @@ def _near_repeats(documents: DataFrame, pairs: DataFrame, least_words: int, simi
             yield pa.RecordBatch.from_arrays([*_spans(words, batch["doc_id"], first, last), batch["kept_doc_id"].take(pa.array(_rows_of(words, first)))],
                                              ["doc_id", "start", "end", "kept_doc_id"])
 
-    texts = _only(documents, pairs.select("kept_doc_id")).select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
-    return (_only(documents, pairs.select("doc_id")).join(pairs, "doc_id").join(texts, "kept_doc_id").select("doc_id", "text", "kept_doc_id", "kept_text")
+    documents = _likely(documents, pairs.select("doc_id").union(pairs.select("kept_doc_id")))
+    texts = documents.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text"))
+    return (documents.join(pairs, "doc_id").join(texts, "kept_doc_id").select("doc_id", "text", "kept_doc_id", "kept_text")
             .mapInArrow(compared, "doc_id long, start int, end int, kept_doc_id long"))
 
 
@@ -208,7 +221,7 @@ def _banded(documents: DataFrame, places: DataFrame, least_words: int, bands: in
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *spans], ["band", "doc_id", "start", "end"])
 
     by_text = places.groupBy("doc_id").agg(F.collect_list("start").alias("places"))
-    return _only(documents, places.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "band long, doc_id long, start int, end int")
+    return _likely(documents, places.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "band long, doc_id long, start int, end int")
 
 
 def _with_shingles(documents: DataFrame, banded: DataFrame) -> DataFrame:
@@ -228,7 +241,7 @@ def _with_shingles(documents: DataFrame, banded: DataFrame) -> DataFrame:
                                              ["band", "doc_id", "start", "end", "shingles"])
 
     by_text = banded.groupBy("doc_id").agg(F.collect_list(F.struct("band", "start", "end")).alias("paragraphs"))
-    return (_only(documents, banded.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "paragraphs")
+    return (_likely(documents, banded.select("doc_id")).join(by_text, "doc_id").select("doc_id", "text", "paragraphs")
             .mapInArrow(cut, "band long, doc_id long, start int, end int, shingles array<long>"))
 
 

@@ -313,6 +313,22 @@ def test_checksums_are_of_little_endian_ids():
     assert zlib.crc32(np.array([1, 2], "<u4").tobytes()) == zlib.crc32(b"\1\0\0\0\2\0\0\0")
 
 
+def test_texts_that_no_repeat_needs_are_not_shuffled(spark):
+    docs = spark.range(20000).selectExpr("id * 7919 - 50000000 doc_id", "'some text' text")
+    chosen = docs.where("doc_id % 10 = 0").select("doc_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many to be sent whole
+    try:
+        joined = passages._likely(docs, chosen)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        found = joined.cache()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.join(chosen, "doc_id").count() == 2000 and found.count() < 2000 + 0.02 * 18000
+        assert passages._likely(docs, chosen.limit(0)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_splitting_a_large_batch_takes_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array(["some more words of a made up text " * 60] * 8000)], ["text"])
     tracemalloc.start()
